@@ -23,6 +23,10 @@ from ledgerlens.operators.statement import (
     nonzero_with_row_count,
     order_columns,
     statement_rows,
+    subtotal_rows,
+    suppress_repeated_totals,
+    with_net_result_line,
+    with_sections,
 )
 from ledgerlens.operators.totals import class_totals, equity_anchor_type
 from ledgerlens.sources.tables import Ledger
@@ -50,6 +54,18 @@ class StatementParts:
     def final_rows(self) -> DataFrame:
         return nonzero_with_row_count(self.rows())
 
+    def all_lines(self) -> DataFrame:
+        """Account lines plus the net-result line, each with its section."""
+        return with_sections(with_net_result_line(self.lines, self.net_line))
+
+    def subtotals(self) -> DataFrame:
+        """Type subtotals and section totals with member counts, before suppression."""
+        return subtotal_rows(self.all_lines())
+
+    def kept_subtotals(self) -> DataFrame:
+        """The summary rows that survive the repeated-count walk."""
+        return suppress_repeated_totals(self.subtotals())
+
 
 def financial_position(ledger: Ledger, as_of: date | str | None = None, company_id: int | None = None) -> DataFrame:
     """The statement as the report returns it, with a line number in printed order.
