@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import activity, audit, balances, chart, consolidation, quality, requests, scope, series, totals
 from ledgerlens.operators.statement import DISPLAY_COLUMNS, LINE_COLUMNS
-from ledgerlens.plans import batch, report
-from ledgerlens.sources.tables import read_ledger, read_requests, read_table
+from ledgerlens.plans import batch, incremental, loading, report
+from ledgerlens.sources.storage import new_run_dir
+from ledgerlens.sources.tables import Ledger, read_ledger, read_requests, read_table
+from ledgerlens.streaming import feeds
 
 # Parameters of the single-report jobs: one company at a year-end cutoff.
 REPORT_COMPANY = 1
@@ -446,8 +448,8 @@ FROM chart c JOIN s ON c.account_id = s.account_id"""
 
 
 def load_chart_of_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = _ledger(spark, data_dir)
-    return chart.chart_of_accounts(ledger.accounts, ledger.types, ledger.classes)
+    """Writes the joined chart to a fresh folder and returns it as stored."""
+    return loading.write_chart_of_accounts(_ledger(spark, data_dir), new_run_dir(spark, "chart_of_accounts"))
 
 
 LOAD_CHART_OF_ACCOUNTS_SQL = "WITH " + CHART_CTE + "\nSELECT * FROM chart"
@@ -474,8 +476,11 @@ UNION ALL SELECT 'type', type_id, 'type_null_name' FROM account_types WHERE type
 
 
 def load_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes clean and quarantined rows in one pass; returns the clean table."""
     ledger = _ledger(spark, data_dir)
-    return quality.clean_movements(ledger.movements, ledger.accounts)
+    out = new_run_dir(spark, "load_daily_movements")
+    loading.write_checked_movements(ledger.movements, ledger.accounts, out)
+    return loading.clean_movements_table(spark, out)
 
 
 LOAD_DAILY_MOVEMENTS_SQL = """
@@ -640,7 +645,9 @@ WHERE a.company_id IS NOT NULL GROUP BY a.company_id"""
 
 
 def daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.daily_net_changes(read_table(spark, data_dir, "daily_movements"))
+    """Writes the compacted table, partitioned by entry month; returns it as stored."""
+    movements = read_table(spark, data_dir, "daily_movements")
+    return loading.write_daily_net_changes(movements, new_run_dir(spark, "daily_net_changes"))
 
 
 DAILY_NET_CHANGES_SQL = """
@@ -764,9 +771,9 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_statement_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate_statement_requests(_requests(spark, data_dir)).select(
-        "request_id", "scope_company", "as_of", "status"
-    )
+    """Writes valid and rejected requests (with the raw text); returns the parsed rows."""
+    stored = loading.write_validated_requests(_requests(spark, data_dir), new_run_dir(spark, "statement_requests"))
+    return stored.select("request_id", "scope_company", "as_of", "status")
 
 
 PARSED_REQUESTS_CTE = r"""parsed AS (
@@ -857,3 +864,92 @@ FROM req_tot WHERE asset <> liability + equity + income - cost - expense"""
 
 def financial_position_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.financial_position_batch(_ledger(spark, data_dir), _requests(spark, data_dir))
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+# Load days folded into one commit when a merge job catches up on the whole feed.
+CATCH_UP_DAYS_PER_COMMIT = 366
+
+
+def merge_daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    movements = read_table(spark, data_dir, "daily_movements")
+    path = new_run_dir(spark, "merge_daily_net_changes")
+    return incremental.merge_daily_net_changes(spark, movements, path, CATCH_UP_DAYS_PER_COMMIT)
+
+
+MERGE_DAILY_NET_CHANGES_SQL = DAILY_NET_CHANGES_SQL
+
+
+def upsert_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = _ledger(spark, data_dir)
+    path = new_run_dir(spark, "upsert_account_balances")
+    return incremental.upsert_account_balances(spark, ledger.movements, ledger.accounts, path, CATCH_UP_DAYS_PER_COMMIT)
+
+
+UPSERT_ACCOUNT_BALANCES_SQL = """
+SELECT m.account_id, CAST(sum(m.amount) AS DECIMAL(22,2)) AS balance, count(*) AS rows,
+       max(m.loaded_at) AS last_loaded_at
+FROM daily_movements m JOIN ledger_accounts a ON m.account_id = a.account_id GROUP BY m.account_id"""
+
+
+def incremental_month_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes the table as the feed grows: once per year of arrivals, then once
+    more over the whole feed (which finds nothing new)."""
+    ledger = _ledger(spark, data_dir)
+    path = new_run_dir(spark, "month_end_class_totals")
+    years = [r.y for r in ledger.movements.select(F.year(incremental.load_day()).alias("y")).distinct().orderBy("y").collect()]
+    for y in years:
+        grown = ledger.movements.where(F.col("loaded_at") < F.lit(datetime(y + 1, 1, 1, tzinfo=timezone.utc)))
+        incremental.incremental_month_end_refresh(spark, _with_movements(ledger, grown), path)
+    return incremental.incremental_month_end_refresh(spark, ledger, path)
+
+
+def _with_movements(ledger: Ledger, movements: DataFrame) -> Ledger:
+    return Ledger(movements=movements, accounts=ledger.accounts, types=ledger.types, classes=ledger.classes)
+
+
+INCREMENTAL_MONTH_END_REFRESH_SQL = MONTH_END_CLASS_TOTALS_SQL
+
+
+def streaming_daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "streaming_daily_net_changes")
+    stream = feeds.movement_stream(spark, data_dir, "daily_movements.parquet")
+    table, query = feeds.daily_net_changes_stream(spark, stream, f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return incremental.daily_table(table)
+
+
+STREAMING_DAILY_NET_CHANGES_SQL = DAILY_NET_CHANGES_SQL
+
+
+def streaming_daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "streaming_daily_load_volume")
+    stream = feeds.movement_stream(spark, data_dir, "daily_movements.parquet")
+    accounts = read_table(spark, data_dir, "ledger_accounts")
+    table, query = feeds.daily_load_volume_stream(spark, stream, accounts, f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return table.read().select(
+        F.col("company_id").cast("int"), "load_day", F.col("rows").cast("bigint"), F.col("amount").cast("decimal(22,2)")
+    )
+
+
+STREAMING_DAILY_LOAD_VOLUME_SQL = """
+SELECT a.company_id, CAST(timezone('UTC', m.loaded_at) AS DATE) AS load_day, count(*) AS rows,
+       CAST(sum(m.amount) AS DECIMAL(22,2)) AS amount
+FROM daily_movements m LEFT JOIN ledger_accounts a ON m.account_id = a.account_id
+GROUP BY 1, 2"""
+
+
+def streaming_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "streaming_class_totals")
+    stream = feeds.movement_stream(spark, data_dir, "daily_movements.parquet")
+    table, query = feeds.class_totals_stream(spark, stream, _ledger(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return table.read().select(F.col("company_id").cast("int"), *incremental.CLASS_NAMES)
+
+
+STREAMING_CLASS_TOTALS_SQL = "WITH " + CHART_CTE + f"""
+SELECT c.company_id, {_CLASS_SUMS}
+FROM daily_movements m JOIN (SELECT account_id, company_id, class_id FROM chart) c ON m.account_id = c.account_id
+WHERE c.company_id IS NOT NULL GROUP BY c.company_id"""
