@@ -15,7 +15,21 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import activity, audit, balances, chart, consolidation, quality, requests, scope, series, totals
+from ledgerlens.operators import (
+    activity,
+    audit,
+    balances,
+    behaviour,
+    chart,
+    consolidation,
+    forecast,
+    quality,
+    requests,
+    scope,
+    series,
+    totals,
+    type_prediction,
+)
 from ledgerlens.operators.statement import DISPLAY_COLUMNS, LINE_COLUMNS
 from ledgerlens.plans import batch, incremental, loading, report
 from ledgerlens.sources.storage import new_run_dir
@@ -953,3 +967,20 @@ STREAMING_CLASS_TOTALS_SQL = "WITH " + CHART_CTE + f"""
 SELECT c.company_id, {_CLASS_SUMS}
 FROM daily_movements m JOIN (SELECT account_id, company_id, class_id FROM chart) c ON m.account_id = c.account_id
 WHERE c.company_id IS NOT NULL GROUP BY c.company_id"""
+
+
+# ---------------------------------------------------------------- models
+
+
+def forecast_month_end_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_month_end_cash(_ledger(spark, data_dir))
+
+
+def predict_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = _ledger(spark, data_dir)
+    return type_prediction.predict_account_type(ledger.accounts, ledger.types, ledger.classes)
+
+
+def account_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = _ledger(spark, data_dir)
+    return behaviour.account_behaviour_clusters(ledger.movements, ledger.accounts)
