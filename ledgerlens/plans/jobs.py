@@ -880,6 +880,11 @@ def financial_position_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.financial_position_batch(_ledger(spark, data_dir), _requests(spark, data_dir))
 
 
+def write_financial_position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "financial_position_reports")
+    return batch.write_financial_position_reports(_ledger(spark, data_dir), _requests(spark, data_dir), path)
+
+
 # ---------------------------------------------------------------- incremental and streaming
 
 # Load days folded into one commit when a merge job catches up on the whole feed.
