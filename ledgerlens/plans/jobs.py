@@ -31,7 +31,7 @@ from ledgerlens.operators import (
     type_prediction,
 )
 from ledgerlens.operators.statement import DISPLAY_COLUMNS, LINE_COLUMNS
-from ledgerlens.plans import batch, incremental, loading, report
+from ledgerlens.plans import batch, incremental, loading, report, restatement
 from ledgerlens.sources.storage import new_run_dir
 from ledgerlens.sources.tables import Ledger, read_ledger, read_requests, read_table
 from ledgerlens.streaming import feeds
@@ -876,6 +876,30 @@ SELECT request_id, CAST(asset AS DECIMAL(22,2)) AS asset,
 FROM req_tot WHERE asset <> liability + equity + income - cost - expense"""
 
 
+def request_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement.request_restatement(_ledger(spark, data_dir), _requests(spark, data_dir))
+
+
+REQUEST_RESTATEMENT_SQL = "WITH " + PARSED_REQUESTS_CTE + ",\n" + CHART_CTE + """,
+r AS (
+  SELECT q.request_id, q.requested_at, c.class_id, m.amount, m.loaded_at,
+    CASE WHEN c.class_id = 1 THEN coalesce(m.amount, 0)
+         WHEN c.class_id IN (2, 5) THEN -coalesce(m.amount, 0) ELSE 0 END AS net
+  FROM checked q
+  LEFT JOIN chart c ON q.scope_company IS NULL OR c.company_id = q.scope_company
+  LEFT JOIN daily_movements m ON m.account_id = c.account_id AND (q.as_of IS NULL OR m.entry_date <= q.as_of)
+  WHERE q.status = 'ok')
+SELECT request_id,
+  CAST(coalesce(sum(CASE WHEN class_id = 3 AND loaded_at <= requested_at THEN amount END), 0) AS DECIMAL(22,2))
+    AS asset_then,
+  CAST(coalesce(sum(CASE WHEN class_id = 3 AND loaded_at IS NOT NULL THEN amount END), 0) AS DECIMAL(22,2))
+    AS asset_now,
+  CAST(coalesce(sum(CASE WHEN loaded_at <= requested_at THEN net END), 0) AS DECIMAL(22,2)) AS net_result_then,
+  CAST(coalesce(sum(CASE WHEN loaded_at IS NOT NULL THEN net END), 0) AS DECIMAL(22,2)) AS net_result_now,
+  count(loaded_at) FILTER (WHERE loaded_at > requested_at) AS late_rows
+FROM r GROUP BY request_id"""
+
+
 def financial_position_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.financial_position_batch(_ledger(spark, data_dir), _requests(spark, data_dir))
 
