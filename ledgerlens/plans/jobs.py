@@ -106,8 +106,9 @@ def _ledger(spark: SparkSession, data_dir: str):
     return read_ledger(spark, data_dir)
 
 
-def _parts(spark: SparkSession, data_dir: str) -> report.StatementParts:
-    return report.StatementParts(_ledger(spark, data_dir), REPORT_AS_OF, REPORT_COMPANY)
+def _parts(spark: SparkSession, data_dir: str, whole: bool = True) -> report.StatementParts:
+    """The pieces of the single report; ``whole=False`` when a job uses only one piece."""
+    return report.StatementParts(_ledger(spark, data_dir), REPORT_AS_OF, REPORT_COMPANY, share_accounts=whole)
 
 
 # ---------------------------------------------------------------- single report
@@ -141,7 +142,7 @@ FROM bal"""
 
 
 def class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _parts(spark, data_dir).totals
+    return _parts(spark, data_dir, whole=False).totals
 
 
 CLASS_TOTALS_SQL = "WITH " + REPORT_TOTALS_CTE + """
@@ -152,7 +153,7 @@ FROM tot"""
 
 
 def net_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.net_result(_parts(spark, data_dir).totals)
+    return totals.net_result(_parts(spark, data_dir, whole=False).totals)
 
 
 NET_RESULT_SQL = "WITH " + REPORT_TOTALS_CTE + """
@@ -171,14 +172,14 @@ WHERE t.class_id = 6 AND a.company_id = {REPORT_COMPANY}"""
 
 
 def liabilities_and_equity_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.liabilities_and_equity_total(_parts(spark, data_dir).totals)
+    return totals.liabilities_and_equity_total(_parts(spark, data_dir, whole=False).totals)
 
 
 LIABILITIES_AND_EQUITY_TOTAL_SQL = "WITH " + REPORT_TOTALS_CTE + "\nSELECT total FROM net"
 
 
 def position_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _parts(spark, data_dir).lines.select(*LINE_COLUMNS)
+    return _parts(spark, data_dir, whole=False).lines.select(*LINE_COLUMNS)
 
 
 POSITION_LINES_SQL = "WITH " + REPORT_SUMS_CTE + """
@@ -188,7 +189,7 @@ FROM bal WHERE class_id IN (3, 4, 6)"""
 
 
 def net_result_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _parts(spark, data_dir).net_line.select(
+    return _parts(spark, data_dir, whole=False).net_line.select(
         "account", "account_type", "type_id", F.col("id").cast("int"), "acc_id", "description", "amount"
     )
 
@@ -227,7 +228,7 @@ def suppress_repeated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_footer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _parts(spark, data_dir).footer.select(*DISPLAY_COLUMNS[:2], F.col("id").cast("int"), *DISPLAY_COLUMNS[3:])
+    return _parts(spark, data_dir, whole=False).footer.select(*DISPLAY_COLUMNS[:2], F.col("id").cast("int"), *DISPLAY_COLUMNS[3:])
 
 
 STATEMENT_FOOTER_SQL = "WITH " + REPORT_TOTALS_CTE + """
@@ -237,7 +238,7 @@ FROM net"""
 
 
 def statement_net_result_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    line = _parts(spark, data_dir).net_line
+    line = _parts(spark, data_dir, whole=False).net_line
     return line.where(F.col("amount") != 0).select(
         "account", "account_type", F.col("id").cast("int"), "acc_id", "description", "amount"
     )
@@ -250,7 +251,7 @@ FROM net WHERE net_result <> 0"""
 
 
 def statement_account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _parts(spark, data_dir).lines
+    lines = _parts(spark, data_dir, whole=False).lines
     return lines.where(
         F.col("amount").isNotNull()
         & (F.col("amount") != 0)

@@ -1,9 +1,10 @@
 """The full statement of financial position for one company and cutoff.
 
 The plan reads the fact table once: per-account sums (a map-side partial
-aggregate, then one shuffle on ``account_id``) feed both the class totals and
-the statement lines, and Spark reuses that exchange for both. Everything after
-it works on one row per account or less.
+aggregate, then one shuffle on ``account_id``) are joined to the scoped chart
+and checkpointed, and the class totals, the lines and the subtotals all read
+that one-row-per-account frame. Everything after it works on one row per
+account or less.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.params import normalize_company, parse_as_of
 from ledgerlens.operators.balances import account_sums, scoped_chart
+from ledgerlens.operators.chart import CHART_COLUMNS
 from ledgerlens.operators.ranking import with_line_numbers
 from ledgerlens.operators.statement import (
     DISPLAY_COLUMNS,
@@ -29,18 +32,33 @@ from ledgerlens.operators.statement import (
     with_sections,
 )
 from ledgerlens.operators.totals import class_totals, equity_anchor_type
+from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.tables import Ledger
 
 
 class StatementParts:
     """The intermediate frames of one statement, shared by its pieces."""
 
-    def __init__(self, ledger: Ledger, as_of: date | str | None = None, company_id: int | None = None):
+    def __init__(
+        self,
+        ledger: Ledger,
+        as_of: date | str | None = None,
+        company_id: int | None = None,
+        share_accounts: bool = True,
+    ):
+        """With ``share_accounts`` (the default, for whole statements) the
+        per-account frame is written once and every piece reads it; without it
+        each piece stays a plain lazy plan, cheaper when only one piece is used."""
         self.as_of = parse_as_of(as_of)
         self.company_id = normalize_company(company_id)
-        self.sums = account_sums(ledger.movements, self.as_of)
-        self.chart = scoped_chart(ledger, self.company_id)
-        self.balances = self.chart.join(self.sums, "account_id", "inner")
+        chart = scoped_chart(ledger, self.company_id)
+        sums = account_sums(ledger.movements, self.as_of)
+        # One row per account in scope with its sums (NULL when nothing qualifies).
+        accounts = chart.join(sums, "account_id", "left")
+        self.accounts = materialize(accounts, "statement_accounts") if share_accounts else accounts
+        self.chart = self.accounts.select(*CHART_COLUMNS) if share_accounts else chart
+        self.sums = self.accounts.where(F.col("rows").isNotNull()).select("account_id", "balance", "rows")
+        self.balances = self.accounts.where(F.col("rows").isNotNull())
         self.totals = class_totals(self.balances)
         self.anchor = equity_anchor_type(ledger.accounts, ledger.types, self.company_id)
         self.lines = lines_from_balances(self.chart, self.sums, with_cutoff=self.as_of is not None)

@@ -107,3 +107,16 @@ class VersionedTable:
             .json(f"{self.path}/_commits/{version:08d}")
         )
         return version
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh shared folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: the branches
+    then read a columnar copy instead of recomputing it, and the lineage is
+    cut, so a lost executor does not send work back to the raw facts.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"stage/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
