@@ -17,7 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURE_BITS = 18
+# Hashed feature space: the model holds one weight per (type, feature), so keep it modest.
+FEATURE_BITS = 16
 
 
 def account_tokens(accounts: DataFrame) -> DataFrame:
