@@ -50,7 +50,10 @@ def write_chart_of_accounts(ledger: Ledger, out_dir: str) -> DataFrame:
 def write_daily_net_changes(movements: DataFrame, out_dir: str) -> DataFrame:
     """Write the compacted (account, entry date) table, partitioned by entry month."""
     compact = daily_net_changes(movements).withColumn("entry_month", month_key("entry_date"))
-    compact.write.mode("overwrite").partitionBy("entry_month").parquet(f"{out_dir}/daily_net_changes")
+    # One writer task per month keeps the file count at one per month partition.
+    compact.repartition("entry_month").write.mode("overwrite").partitionBy("entry_month").parquet(
+        f"{out_dir}/daily_net_changes"
+    )
     return movements.sparkSession.read.parquet(f"{out_dir}/daily_net_changes").drop("entry_month")
 
 
