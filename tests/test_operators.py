@@ -157,3 +157,17 @@ def test_merge_table_resumes_after_a_failed_commit(spark, tmp_path):
     assert table.merge(batch2, 2, rebuild)
     got = {(r.part, r.k): r.v for r in table.read().collect()}
     assert got == {(1, 1): Decimal("11.00"), (2, 2): Decimal("6.00")}
+
+
+def test_anomaly_scores_rank_a_planted_outlier_first(spark):
+    from ledgerlens.operators.audit import movement_anomaly_scores
+
+    # Made-up postings: steady amounts around 100 with one far larger amount.
+    accounts = spark.createDataFrame([(1, "1000", "Cash", 30, 1), (2, "4000", "Sales", 10, 1)], LEDGER_ACCOUNTS)
+    t = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = [(1 + i % 2, date(2024, 1, 1 + i % 28), Decimal(100 + i % 7), t) for i in range(200)]
+    rows.append((1, date(2024, 1, 15), Decimal("98765.43"), t))
+    scored = movement_anomaly_scores(spark.createDataFrame(rows, DAILY_MOVEMENTS), accounts)
+    top = scored.where("rank = 1").collect()
+    assert [r.amount for r in top] == [Decimal("98765.43")]
+    assert scored.count() == 201
