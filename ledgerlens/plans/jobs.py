@@ -4,8 +4,8 @@ returns one result DataFrame.
 Every job takes ``(spark, data_dir)``; its report parameters are the module
 constants below, so a job is a fixed, repeatable report that a scheduler can
 run against any copy of the ledger. Where a job's result can be stated
-exactly in SQL, a reference query sits beside it (``*_SQL``) over views named
-like the tables; the test suite runs both and compares them.
+exactly in SQL, that SQL sits beside it (``*_SQL``) over views named like the
+tables; the test suite runs both and compares them.
 """
 
 from __future__ import annotations

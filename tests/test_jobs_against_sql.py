@@ -1,4 +1,4 @@
-"""Every job that has reference SQL agrees with it, row for row, on the smallest
+"""Every job with a SQL statement of its result agrees with it, row for row, on the smallest
 scale and on the odd tables (NULLs, repeated rows and repeated keys)."""
 
 import math
@@ -49,7 +49,7 @@ def test_every_sql_names_a_job():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_its_sql(spark, folder, name):
     path, con = folder
     got = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
     want = con.execute(getattr(jobs, f"{name.upper()}_SQL")).fetchall()
