@@ -91,14 +91,16 @@ def financial_position(ledger: Ledger, as_of: date | str | None = None, company_
     Columns: line_no, account, account_type, id, acc_id, description, amount,
     total_rows. Zero rows are removed last; ``total_rows`` counts what remains.
     """
-    final = StatementParts(ledger, as_of, company_id).final_rows()
+    # Written once: the sort that numbers the lines samples its input, which
+    # would otherwise recompute the whole statement plan a second time.
+    final = materialize(StatementParts(ledger, as_of, company_id).final_rows(), "statement_rows")
     numbered = with_line_numbers(final, order_columns())
     return numbered.select("line_no", *DISPLAY_COLUMNS, "total_rows")
 
 
 def statement_order(ledger: Ledger, as_of: date | str | None = None, company_id: int | None = None) -> DataFrame:
     """Printed rows in report order with their row kind and line number."""
-    final = StatementParts(ledger, as_of, company_id).final_rows()
+    final = materialize(StatementParts(ledger, as_of, company_id).final_rows(), "statement_rows")
     numbered = with_line_numbers(final, order_columns())
     return numbered.select("line_no", "kind", *DISPLAY_COLUMNS)
 
