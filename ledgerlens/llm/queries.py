@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_benchmark_items
+from ledgerlens.llm.embedding_dedup import near_duplicate_vectors
 from ledgerlens.llm.piece_tokens import decode_ids, encode_texts
 from ledgerlens.llm.sharding import shard_by_size
 from ledgerlens.llm.simhash_dedup import near_duplicate_groups
@@ -84,3 +85,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of near equal size."""
     out = shard_by_size(_table(spark, data_dir, "documents", "doc_id", "text"), n_shards=8)
     return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near copies and the group that it belongs to."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding"))

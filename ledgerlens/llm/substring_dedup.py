@@ -47,13 +47,14 @@ def remove_earlier_passages(
     rows = identified(docs, id_col, text_col)
     texts = rows.select("row_id", F.col(f"row.`{text_col}`").alias("text"))
     seeds = texts.mapInArrow(_seeds(least_words, seed_words), "seed long, stretch long, row_id long, start int, windows int")
-    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    # Written, as Spark can spread a frequent seed over tasks only if both sides are plain tables.
+    repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeated_seeds")
     hits = materialize(seeds.join(repeated, "seed"), "seed_hits")
 
     place = F.struct("row_id", "start")
-    stretches = hits.groupBy("seed", "stretch").agg(
+    stretches = materialize(hits.groupBy("seed", "stretch").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"), F.first("windows").alias("windows")
-    )
+    ), "stretches")
     later = (
         hits.join(stretches.where("copies > 1").select("seed", "stretch", "first"), ["seed", "stretch"])
         .where(place > F.col("first"))

@@ -58,13 +58,14 @@ def remove_repeated_strings(
     rows = identified(docs, id_col, text_col)
     texts = rows.select("row_id", F.col(f"row.`{text_col}`").alias("text"))
     seeds = texts.mapInArrow(_seeds(least_bytes, seed_bytes), "seed long, stretch long, row_id long, start long, windows int, shift int")
-    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    # Written, as Spark can spread a frequent seed over tasks only if both sides are plain tables.
+    repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeated_seeds")
     hits = materialize(seeds.join(repeated, "seed"), "suffix_hits")
 
     place = F.struct("row_id", "start")
-    stretches = hits.groupBy("seed", "stretch").agg(
+    stretches = materialize(hits.groupBy("seed", "stretch").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("windows", "shift")]
-    )
+    ), "stretches")
     copied = hits.join(stretches.where("copies > 1").select("seed", "stretch"), ["seed", "stretch"]).select(
         "row_id", "start", (F.col("start") + F.col("windows")).alias("end")
     )

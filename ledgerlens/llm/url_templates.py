@@ -1,7 +1,7 @@
 """Allow or block web addresses by rules, and by path templates where no rule fits.
 
 For each host, the paths form a tree of segments. Where a place in the tree has many
-different segments (ids, dates, titles), they are generalised into a wildcard. Of the
+different segments (titles, names) or one holds digits (ids, dates), they are generalised into a wildcard. Of the
 branches that remain, labelled ones whose share of blocked pages doesn't differ from their
 siblings' by more than chance are merged as well. What is left are a few templates for each
 host, such as ``/en/*``. A template is rejected if too few of its labelled pages are good. The
@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", id
 
 def _templates(counts: DataFrame) -> DataFrame:
     """``counts`` with each path's ``template``."""
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
+    segments = F.transform(F.split(F.regexp_replace("path", "^/|/$", ""), "/"), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
     tree = counts.withColumn("segments", segments).withColumn("template", F.lit(""))
     for depth in range(DEPTH):
         own = F.get("segments", F.lit(depth))
