@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_benchmark_items
 from ledgerlens.llm.embedding_dedup import near_duplicate_vectors
+from ledgerlens.llm.language_id import identify_languages, train_language_model
+from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.piece_tokens import decode_ids, encode_texts
 from ledgerlens.llm.sharding import shard_by_size
 from ledgerlens.llm.simhash_dedup import near_duplicate_groups
@@ -46,6 +48,12 @@ def earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256"))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its differences from the known wording."""
+    found = scan_licenses(_table(spark, data_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", F.explode("licenses").alias("notice")).select("doc_id", "notice.*")
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur elsewhere."""
     out = remove_repeated_strings(_table(spark, data_dir, "documents", "doc_id", "text"))
@@ -69,6 +77,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(_table(spark, data_dir, "pages", "page_id", "url"), URL_RULES)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that hasn't seen a fifth of the labels."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    model = train_language_model(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies that it belongs to."""
     out = near_duplicate_groups(_table(spark, data_dir, "documents", "doc_id", "text"))
