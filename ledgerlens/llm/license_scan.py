@@ -1,6 +1,6 @@
 """License notices in texts, by how much a known notice helps to compress them.
 
-Lines that speak of licensing are candidates. Each is compressed once on its own and once with
+Sentences that speak of licensing are candidates. Each is compressed once on its own and once with
 every template as a zstandard raw dictionary. A dictionary that holds the same wording saves
 most of the bytes, whatever the order of its parts, so the reduction ranks the templates without
 any rule for the language. The best few are confirmed by the exact differences in wording.
@@ -50,6 +50,7 @@ SPEAKS_OF_LICENSING = r"(?i)licen[sc]e|copyright|permission is|redistribut|\bCC
 CONFIRMED = 4
 FINDING = "array<struct<license:string,line:int,text:string,reduction:double,missing:array<string>,added:array<string>>>"
 Batches = Iterator[pa.RecordBatch]
+sentences = re.compile(r"(?<=[.!?])\s+(?=[A-Z])").split
 find_words = re.compile(r"[\w.+-]*\w").findall
 
 
@@ -58,11 +59,11 @@ def scan_licenses(
 ) -> DataFrame:
     """``docs`` with ``licenses``: every notice found, in the order of the text.
 
-    A line matches the template that explains it best if that saves at least
+    A sentence matches the template that explains it best if that saves at least
     ``least_reduction`` of its compressed size and at most ``most_different`` of the template's
     words are missing. A template's numbers, such as a version, must all be there. ``missing``
     and ``added`` list the exact differences in words; words around the notice in the same
-    line aren't counted as added. ``line`` counts from 1.
+    sentence aren't counted as added. ``line`` counts from 1.
 
     A null or empty text has no notices. A column named ``licenses`` is replaced.
     """
@@ -78,7 +79,7 @@ class LicenseMatcher:
         self.plain = zstandard.ZstdCompressor(**options)
         self.templates = [
             (name, find_words(wording.lower()), zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options
+                dict_data=zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options
             ))
             for name, wordings in templates.items()
             for wording in wordings
@@ -86,7 +87,7 @@ class LicenseMatcher:
         self.known: dict[str, dict | None] = {}
 
     def match(self, line: str) -> dict | None:
-        """The line's notice and how it differs from the template, if it is one."""
+        """The sentence's notice and how it differs from the template, if it is one."""
         if line not in self.known:
             if len(self.known) > 20_000:
                 self.known.clear()
@@ -94,7 +95,7 @@ class LicenseMatcher:
         return self.known[line]
 
     def _match(self, line: str) -> dict | None:
-        data = line.encode("utf-8", "replace")
+        data = line.lower().encode("utf-8", "replace")
         alone = len(self.plain.compress(data))
         ranked = sorted(((1 - len(c.compress(data)) / alone, i) for i, (_, _, c) in enumerate(self.templates)), key=lambda x: (-x[0], x[1]))
         words = find_words(line.lower())
@@ -127,8 +128,9 @@ def _scanned(text: str, templates: dict, least_reduction: float, most_different:
                 own = []
                 if content and candidate(content):
                     for number, line in enumerate(content.split("\n"), 1):
-                        if candidate(line) and (notice := matcher.match(line.strip())):
-                            own.append({**notice, "line": number, "text": line.strip()})
+                        for sentence in sentences(line) if candidate(line) else ():
+                            if candidate(sentence) and (notice := matcher.match(sentence.strip())):
+                                own.append({**notice, "line": number, "text": sentence.strip()})
                 found.append(own)
             kind = pa.struct([("license", pa.string()), ("line", pa.int32()), ("text", pa.string()), ("reduction", pa.float64()), ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string()))])
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.list_(kind))], ["row", "licenses"])

@@ -92,6 +92,7 @@ def _templates(counts: DataFrame) -> DataFrame:
             .join(kept.alias("k"), F.expr("t.host = k.host and t.template = k.template and t.branch <=> k.branch"))
             .select(*[F.col(f"t.{c}") for c in (*counts.columns, "segments")], F.concat("t.template", "k.step").alias("template"))
         )
+        tree = materialize(tree, "path_tree")  # else each level would repeat all above it in the plan
     longer = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
     return tree.select("host", "path", "pages", "labelled", "bad", F.concat("template", longer).alias("template"))
 
