@@ -32,7 +32,7 @@ TEXTS, WORDS = 400, 150
 #: The hashed feature weights have two to the power of this places.
 PLACE_BITS = 18
 #: Words that are remembered with their scores in a worker.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 Batches = Iterator[pa.RecordBatch]
 find_words = re.compile(r"[^\W\d_]+").findall
 
@@ -103,7 +103,7 @@ class LanguageModel:
                 words += own
                 some.append(i)
                 lengths.append(len(own))
-            if some and (len(words) > 150_000 or i == len(texts) - 1):
+            if some and (len(words) > 60_000 or i == len(texts) - 1):
                 first = np.cumsum([0, *lengths[:-1]])
                 found = marginals(self.scores[self.rows_of(words)].astype(np.float64), first, self.start, self.switch)
                 out[some] = np.add.reduceat(found, first, axis=0) / np.array(lengths)[:, None]
@@ -271,5 +271,6 @@ def _judged(shared, text: str) -> Callable[[Batches], Batches]:
                 best = np.where(shares.max(1) > 0, shares.argmax(1), len(model.languages))
                 scores = np.clip(shares.max(1), 0, 1)
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(names[best].tolist(), pa.string()), pa.array(scores)], ["row", "lang_pred", "lang_score"])
+        model.known.clear()  # Spark keeps the worker, next to those of later stages
 
     return run

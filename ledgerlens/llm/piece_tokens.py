@@ -29,7 +29,7 @@ from ledgerlens.llm.sequences import text_of
 
 SPACE = "▁"  # stands for a space in pieces
 #: Parts whose ids a task remembers, and the longest such part.
-REMEMBERED, LONGEST = 250_000, 40
+REMEMBERED, LONGEST = 100_000, 40
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -58,6 +58,7 @@ def _mapped(docs: DataFrame, result: str, kind: T.DataType, model: bytes, each:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 yield pa.RecordBatch.from_arrays([part.column("row"), each(pieces, part)], ["row", result])
+        pieces.known, pieces.older = {}, {}  # Spark keeps the worker, next to those of later stages
 
     return unpacked(rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField(result, kind)])), result)
 

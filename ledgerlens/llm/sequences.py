@@ -39,7 +39,7 @@ def text_of(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(name) if name in batch.schema.names else batch.column("row").field(name)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 1_000_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 400_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches so that each holds about ``most`` bytes of text, or one longer row.
 
     Gives each slice with the bytes and offsets of its texts. The arrays derived from
