@@ -1,13 +1,9 @@
 """Consolidation groups: accounts of different companies that stand for the same thing.
 
 Accounts are linked through a shared code (exact) or a shared normalised name
-(trimmed, case-folded, non-empty). Groups are the connected components of the
-bipartite graph account -- key, found by min-label propagation: every key
-takes the smallest label of its accounts, every account the smallest label of
-its keys, until nothing changes. Each round is two grouped minimums (partial
-aggregates, so a key shared by very many accounts is reduced map-side) and two
-joins; the labels are checkpointed every round so lineage stays short and a
-lost executor only repeats the current round.
+(trimmed of white space, case-folded, non-empty). Every account is linked to the
+smallest account of each of its keys, which takes one grouped minimum however many
+accounts share a key. Groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.storage import ensure_checkpoint_dir
+from ledgerlens.operators.components import connected_components
 
 
 def account_link_keys(accounts: DataFrame) -> DataFrame:
@@ -23,33 +19,22 @@ def account_link_keys(accounts: DataFrame) -> DataFrame:
     code = accounts.where(F.col("account_code").isNotNull()).select(
         "account_id", F.concat(F.lit("c:"), F.col("account_code")).alias("key")
     )
-    norm = F.lower(F.trim(F.col("description"), F.lit(" \t\n\r\f\u000b")))
+    # Upper case first, so that letters which only differ there (ß and SS) fold together.
+    norm = F.lower(F.upper(F.regexp_replace("description", r"(?U)^\s+|\s+$", "")))
     name = accounts.where(F.col("description").isNotNull()).select("account_id", norm.alias("_n")).where(
         F.col("_n") != ""
     ).select("account_id", F.concat(F.lit("n:"), F.col("_n")).alias("key"))
     return code.unionByName(name).distinct()
 
 
-def consolidation_account_groups(accounts: DataFrame, max_rounds: int = 100) -> DataFrame:
+def consolidation_account_groups(accounts: DataFrame) -> DataFrame:
     """``account_id, group_id, group_size`` for every account; group_id is the
     smallest account id of its connected component."""
-    spark = accounts.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = account_link_keys(accounts).checkpoint(eager=True)
-    labels = accounts.select("account_id", F.col("account_id").alias("label"))
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "account_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_labels, "key").groupBy("account_id").agg(F.min("klabel").alias("proposed"))
-        updated = (
-            labels.join(proposed, "account_id", "left")
-            .select("account_id", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("consolidation groups did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("account_id", F.col("label").alias("group_id"), "group_size")
+    keys = account_link_keys(accounts)
+    smallest = keys.groupBy("key").agg(F.min("account_id").alias("first_id"))
+    links = keys.join(smallest, "key").where("account_id <> first_id").select("account_id", "first_id")
+    groups = connected_components(links, "account_id", "first_id")
+    labels = accounts.select("account_id").join(groups, F.col("account_id") == F.col("node"), "left")
+    labels = labels.select("account_id", F.coalesce("component", "account_id").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("account_id", "group_id", "group_size")

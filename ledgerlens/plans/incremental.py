@@ -1,17 +1,16 @@
 """Incremental jobs: tables kept current by merging newly arrived movements.
 
-The feed arrives in UTC days of ``loaded_at``. Each job remembers, in its
-table's commit log, the last load day (or load time) it has absorbed; a run
-reads only rows loaded after that mark (a pushed-down filter on the arrival
-column, which prunes whole row groups of a feed written in arrival order),
-folds them into the few partitions they touch, and commits. A batch that was
-committed is never applied twice; a run that stopped half-way resumes with the
-same batch bounds (see ``PartitionedMergeTable``).
+Each job remembers in its table's commit log the latest load time it has absorbed.
+A run reads only rows loaded after that (a pushed-down filter on the arrival
+column, which prunes whole row groups of a feed written in arrival order), folds
+them into the few partitions they touch, and commits them together with the UTC
+days they arrived on. A run that stopped before its commit changed nothing, so the
+next one starts from the last committed state (see ``PartitionedMergeTable``).
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from ledgerlens.operators.series import daily_net_changes
 from ledgerlens.sources.merge_table import PartitionedMergeTable, summed
 from ledgerlens.sources.tables import Ledger
 
-EPOCH = date(1970, 1, 1)
 BALANCE_BUCKETS = 64
 
 
@@ -36,50 +34,38 @@ def month_key(d: str | F.Column) -> F.Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def _day_number(d: date) -> int:
-    return (d - EPOCH).days
+def _absorb(
+    table: PartitionedMergeTable,
+    movements: DataFrame,
+    to_batch: Callable[[DataFrame], DataFrame],
+    rebuild: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Merge all rows loaded since the table's last commit, as one batch.
 
-
-def _pending_days(movements: DataFrame, after: int | None) -> list[int]:
-    """Load days (as day numbers) after ``after`` that hold rows; one row per day."""
-    days = movements.select(F.unix_date(load_day()).alias("d"))
-    if after is not None:
-        days = days.where(F.col("d") > after)
-    return [r.d for r in days.distinct().orderBy("d").collect()]
-
-
-def _day_chunks(days: list[int], days_per_commit: int | None) -> list[tuple[int, int]]:
-    """(first, last) day numbers of each commit; one commit per day by default."""
+    The commit records the UTC load days in the batch and the latest load time, to
+    the microsecond: rows that arrive later on a day that was merged are new, too.
+    """
+    last = table.commit_info()
+    rows = movements if last is None else movements.where(F.col("loaded_at") > _at_micros(last["high_water"]))
+    days = rows.groupBy(load_day().alias("day")).agg(F.max(F.unix_micros("loaded_at")).alias("latest")).orderBy("day").collect()
     if not days:
-        return []
-    step = days_per_commit or 1
-    return [(days[i], days[min(i + step, len(days)) - 1]) for i in range(0, len(days), step)]
-
-
-def _rows_loaded_between(movements: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Rows whose UTC load day number lies in [lo, hi]."""
-    start = datetime.combine(date.fromordinal(EPOCH.toordinal() + lo), datetime.min.time(), tzinfo=timezone.utc)
-    end = datetime.combine(date.fromordinal(EPOCH.toordinal() + hi + 1), datetime.min.time(), tzinfo=timezone.utc)
-    return movements.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+        return
+    high = max(r["latest"] for r in days)
+    batch = to_batch(rows.where(F.col("loaded_at") <= _at_micros(high)))
+    number = 1 if last is None else last["batch"] + 1
+    table.merge(batch, number, rebuild, high_water=high, days=[str(r["day"]) for r in days])
 
 
-def merge_daily_net_changes(
-    spark: SparkSession, movements: DataFrame, path: str, days_per_commit: int | None = None
-) -> DataFrame:
-    """Merge every pending load day into the compacted (account, entry date) table.
+def merge_daily_net_changes(spark: SparkSession, movements: DataFrame, path: str) -> DataFrame:
+    """Merge every row that has arrived since the last run into the compacted
+    (account, entry date) table.
 
-    Each commit covers ``days_per_commit`` consecutive load days (one by
-    default) and is recorded under its last day's number. The table is
-    partitioned by entry month, so a day's batch rewrites only the months its
+    The table is partitioned by entry month, so a run rewrites only the months its
     rows are dated in; late rows reopen their old months.
     """
     table = PartitionedMergeTable(spark, path, "entry_month")
     rebuild = summed(["entry_month", "account_id", "entry_date"], ["amount", "rows"])
-    for lo, hi in _day_chunks(_pending_days(movements, table.last_batch()), days_per_commit):
-        batch = daily_net_changes(_rows_loaded_between(movements, lo, hi)).withColumn(
-            "entry_month", month_key("entry_date")
-        )
-        table.merge(batch, hi, rebuild, first_day=lo)
+    _absorb(table, movements, lambda rows: daily_net_changes(rows).withColumn("entry_month", month_key("entry_date")), rebuild)
     return daily_table(table)
 
 
@@ -94,21 +80,20 @@ def _empty_daily(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "account_id bigint, entry_date date, amount decimal(22,2), rows bigint")
 
 
-def upsert_account_balances(
-    spark: SparkSession, movements: DataFrame, accounts: DataFrame, path: str, days_per_commit: int | None = None
-) -> DataFrame:
-    """Merge every pending load day into the per-account balance table.
+def upsert_account_balances(spark: SparkSession, movements: DataFrame, accounts: DataFrame, path: str) -> DataFrame:
+    """Merge every row that has arrived since the last run into the per-account
+    balance table.
 
-    The table is bucketed by a hash of the account id, so a day's batch
-    rewrites only the buckets of the accounts it moved.
+    The table is bucketed by a hash of the account id, so a run rewrites only the
+    buckets of the accounts it moved.
     """
     table = PartitionedMergeTable(spark, path, "bucket")
     known = accounts.select("account_id")
-    rebuild = summed(["bucket", "account_id"], ["balance", "rows"], ["last_loaded_at"])
-    for lo, hi in _day_chunks(_pending_days(movements, table.last_batch()), days_per_commit):
-        rows = _rows_loaded_between(movements, lo, hi).where(F.col("account_id").isNotNull())
-        batch = (
-            rows.groupBy("account_id")
+
+    def to_batch(rows: DataFrame) -> DataFrame:
+        return (
+            rows.where(F.col("account_id").isNotNull())
+            .groupBy("account_id")
             .agg(
                 money(F.sum("amount")).alias("balance"),
                 F.count(F.lit(1)).alias("rows"),
@@ -117,7 +102,8 @@ def upsert_account_balances(
             .join(known, "account_id", "left_semi")
             .withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(BALANCE_BUCKETS)).cast("int"))
         )
-        table.merge(batch, hi, rebuild, first_day=lo)
+
+    _absorb(table, movements, to_batch, summed(["bucket", "account_id"], ["balance", "rows"], ["last_loaded_at"]))
     out = table.read()
     if out is None:
         return spark.createDataFrame([], "account_id bigint, balance decimal(22,2), rows bigint, last_loaded_at timestamp")
@@ -169,32 +155,10 @@ def _at_micros(micros: int) -> F.Column:
 
 
 def incremental_month_end_refresh(spark: SparkSession, ledger: Ledger, path: str) -> DataFrame:
-    """Bring the month-end class totals table up to date with rows loaded since
-    the stored high-water mark, rewriting only the companies those rows touch.
-
-    A run first records its upper bound (the newest load time it saw); a run
-    that resumes after a failure reuses that bound, so it merges the same rows.
-    """
+    """Bring the month-end class totals table up to date with the rows loaded since
+    the last run, rewriting only the companies those rows touch."""
     table = PartitionedMergeTable(spark, path, "company_id")
-    pending = table.pending_intent()
-    last = table.commit_info()
-    low = None if last is None else int(last["high_water"])
-    if pending is not None:
-        batch_id, high = int(pending["batch"]), int(pending["high_water"])
-    else:
-        new_rows = ledger.movements
-        if low is not None:
-            new_rows = new_rows.where(F.col("loaded_at") > _at_micros(low))
-        top = new_rows.agg(F.max(F.unix_micros("loaded_at")).alias("t")).collect()[0].t
-        if top is None:
-            return month_end_table(table)
-        batch_id = 1 if last is None else int(last["batch"]) + 1
-        high = int(top)
-        table.record_intent(batch_id, high_water=high)
-    rows = ledger.movements.where(F.col("loaded_at") <= _at_micros(high))
-    if low is not None:
-        rows = rows.where(F.col("loaded_at") > _at_micros(low))
-    table.merge(_monthly_class_changes(ledger, rows), batch_id, _rebuild_month_ends, high_water=high)
+    _absorb(table, ledger.movements, lambda rows: _monthly_class_changes(ledger, rows), _rebuild_month_ends)
     return month_end_table(table)
 
 

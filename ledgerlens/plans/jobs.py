@@ -912,14 +912,11 @@ def write_financial_position_reports(spark: SparkSession, data_dir: str) -> Data
 
 # ---------------------------------------------------------------- incremental and streaming
 
-# Load days folded into one commit when a merge job catches up on the whole feed.
-CATCH_UP_DAYS_PER_COMMIT = 366
-
 
 def merge_daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     movements = read_table(spark, data_dir, "daily_movements")
     path = new_run_dir(spark, "merge_daily_net_changes")
-    return incremental.merge_daily_net_changes(spark, movements, path, CATCH_UP_DAYS_PER_COMMIT)
+    return incremental.merge_daily_net_changes(spark, movements, path)
 
 
 MERGE_DAILY_NET_CHANGES_SQL = DAILY_NET_CHANGES_SQL
@@ -928,7 +925,7 @@ MERGE_DAILY_NET_CHANGES_SQL = DAILY_NET_CHANGES_SQL
 def upsert_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = _ledger(spark, data_dir)
     path = new_run_dir(spark, "upsert_account_balances")
-    return incremental.upsert_account_balances(spark, ledger.movements, ledger.accounts, path, CATCH_UP_DAYS_PER_COMMIT)
+    return incremental.upsert_account_balances(spark, ledger.movements, ledger.accounts, path)
 
 
 UPSERT_ACCOUNT_BALANCES_SQL = """
@@ -958,7 +955,7 @@ INCREMENTAL_MONTH_END_REFRESH_SQL = MONTH_END_CLASS_TOTALS_SQL
 
 def streaming_daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_daily_net_changes")
-    stream = feeds.movement_stream(spark, data_dir, "daily_movements.parquet")
+    stream = feeds.movement_stream(spark, f"{data_dir}/daily_movements.parquet")
     table, query = feeds.daily_net_changes_stream(spark, stream, f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     return incremental.daily_table(table)
@@ -969,13 +966,11 @@ STREAMING_DAILY_NET_CHANGES_SQL = DAILY_NET_CHANGES_SQL
 
 def streaming_daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_daily_load_volume")
-    stream = feeds.movement_stream(spark, data_dir, "daily_movements.parquet")
+    stream = feeds.movement_stream(spark, f"{data_dir}/daily_movements.parquet")
     accounts = read_table(spark, data_dir, "ledger_accounts")
     table, query = feeds.daily_load_volume_stream(spark, stream, accounts, f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return table.read().select(
-        F.col("company_id").cast("int"), "load_day", F.col("rows").cast("bigint"), F.col("amount").cast("decimal(22,2)")
-    )
+    return feeds.rows_or_none(table, "company_id int, load_day date, rows bigint, amount decimal(22,2)")
 
 
 STREAMING_DAILY_LOAD_VOLUME_SQL = """
@@ -987,10 +982,10 @@ GROUP BY 1, 2"""
 
 def streaming_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_class_totals")
-    stream = feeds.movement_stream(spark, data_dir, "daily_movements.parquet")
+    stream = feeds.movement_stream(spark, f"{data_dir}/daily_movements.parquet")
     table, query = feeds.class_totals_stream(spark, stream, _ledger(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return table.read().select(F.col("company_id").cast("int"), *incremental.CLASS_NAMES)
+    return feeds.rows_or_none(table, ", ".join(["company_id int", *(f"{n} decimal(22,2)" for n in incremental.CLASS_NAMES)]))
 
 
 STREAMING_CLASS_TOTALS_SQL = "WITH " + CHART_CTE + f"""

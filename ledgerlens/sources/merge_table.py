@@ -1,158 +1,99 @@
 """A Parquet table that absorbs batches by rewriting only the partitions they touch.
 
 Incremental jobs (daily merges, upserts, streaming micro-batches) keep their
-result in a partitioned Parquet folder on shared storage. A merge:
+result in a partitioned table on shared storage. A merge
 
 1. finds the partitions the batch touches (a few values: months, buckets or
    companies, never rows),
-2. rebuilds each of them from its stored rows plus the batch, and
-3. replaces just those partitions with Spark's dynamic partition overwrite,
-   then appends a commit record naming the batch.
-
-Every stored row carries ``_batch``, the batch that last rebuilt its
-partition. A retried batch skips partitions that already carry its number, so
-a run that died after replacing some partitions and before its commit record
-neither loses nor double counts anything, and a batch that was committed is a
-no-op when it is offered again.
+2. rebuilds each of them from its last committed rows plus the batch, into a
+   new folder, and
+3. publishes them with one commit record, which lists the folder of every live
+   partition.
+
+Committed folders are never changed, so readers see whole batches only. A run
+that stops before its commit record leaves the table as it was, and the next one
+starts from there: nothing is lost or counted twice, whatever has arrived since.
+A batch that was committed is a no-op when it is offered again.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COL = "_batch"
+PART = "_part"
 
 
 class PartitionedMergeTable:
-    """A keyed table stored as ``<path>/data/<part>=.../`` plus ``<path>/_commits``."""
+    """A keyed table stored as ``<path>/data/<version>/_part=.../`` plus ``<path>/_commits``."""
 
-    def __init__(self, spark: SparkSession, path: str, part_col: str, files_per_partition: int = 1):
-        """``files_per_partition`` spreads a rebuilt partition over that many
-        writer tasks (by a hash of the whole row), so one large partition is
-        not written by a single task."""
+    def __init__(self, spark: SparkSession, path: str, part_col: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.part_col = part_col
-        self.files_per_partition = files_per_partition
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    def _stored(self) -> DataFrame | None:
+    def commit_info(self) -> dict | None:
+        """The newest commit record, or None when nothing was committed."""
         try:
-            return self.spark.read.parquet(self.data_path)
+            commits = self.spark.read.schema("batch long, record string").json(f"{self.path}/_commits/*")
+            newest = commits.where("record is not null").orderBy(F.col("batch").desc()).first()
         except AnalysisException:
             return None
+        return None if newest is None else {"batch": newest["batch"], **json.loads(newest["record"])}
 
     def last_batch(self) -> int | None:
         """Number of the last committed batch, or None when nothing was committed."""
-        try:
-            commits = self.spark.read.json(f"{self.path}/_commits/*")
-        except AnalysisException:
-            return None
-        if "batch" not in commits.columns:
-            return None
-        row = commits.agg(F.max("batch").alias("b")).collect()[0]
-        return None if row.b is None else int(row.b)
-
-    def commit_info(self) -> dict | None:
-        """The newest commit record."""
-        try:
-            commits = self.spark.read.json(f"{self.path}/_commits/*")
-        except AnalysisException:
-            return None
-        rows = commits.orderBy(F.col("batch").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
-
-    def record_intent(self, batch_id: int, **meta) -> None:
-        """Write down a batch's bounds before any partition changes, so a retry
-        after a failure merges exactly the same rows under the same number."""
-        record = {"batch": batch_id, **{k: (None if v is None else str(v)) for k, v in meta.items()}}
-        (
-            self.spark.createDataFrame([record])
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.path}/_intents/{batch_id:012d}")
-        )
+        last = self.commit_info()
+        return None if last is None else last["batch"]
 
-    def pending_intent(self) -> dict | None:
-        """The newest intent whose batch was never committed, if any."""
-        try:
-            intents = self.spark.read.json(f"{self.path}/_intents/*")
-        except AnalysisException:
+    def _rows(self, commit: dict | None, parts: list[str] | None = None) -> DataFrame | None:
+        """Committed rows of the given partitions (default: all); None before the first commit."""
+        if not commit or not commit["schema"]:
             return None
-        last = self.last_batch()
-        if last is not None:
-            intents = intents.where(F.col("batch") > last)
-        rows = intents.orderBy(F.col("batch").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        live = [f"{self.path}/data/{v}/{PART}={p}" for p, v in commit["live"].items() if parts is None or p in parts]
+        if not live:
+            return self.spark.createDataFrame([], commit["schema"])
+        return self.spark.read.schema(commit["schema"]).parquet(*live)
 
     def read(self) -> DataFrame | None:
-        """Current rows, without the bookkeeping column; None before the first commit."""
-        stored = self._stored()
-        return None if stored is None else stored.drop(BATCH_COL)
-
-    def merge(
-        self,
-        batch: DataFrame,
-        batch_id: int,
-        rebuild: Callable[[DataFrame, DataFrame], DataFrame],
-        **meta,
-    ) -> bool:
+        """Current rows; None before the first commit with any."""
+        return self._rows(self.commit_info())
+
+    def merge(self, batch: DataFrame, batch_id: int, rebuild: Callable[[DataFrame, DataFrame], DataFrame], **meta) -> bool:
         """Fold ``batch`` into the table as batch number ``batch_id``.
 
         ``rebuild(stored, batch)`` gets the stored rows and the batch rows of
-        the touched partitions (both with the partition column) and returns
-        the partitions' new rows. Returns False when the batch was already
+        the touched partitions and returns the partitions' new rows. ``meta``
+        goes into the commit record. Returns False when the batch was already
         committed.
         """
-        last = self.last_batch()
-        if last is not None and batch_id <= last:
+        last = self.commit_info()
+        if last is not None and batch_id <= last["batch"]:
             return False
-        touched = [r[0] for r in batch.select(self.part_col).distinct().collect()]
-        stored = self._stored()
+        version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        part = F.coalesce(F.col(self.part_col).cast("string"), F.lit("none"))
+        # Written once: the batch is read for its partitions and for the rebuild.
+        arrived = f"{self.path}/arrived/{version}"
+        batch.write.parquet(arrived)
+        fresh = self.spark.read.schema(batch.schema).parquet(arrived)
+        touched = [r[0] for r in fresh.select(part).distinct().collect()]
+        live = dict(last["live"]) if last else {}
+        schema = last["schema"] if last else None
         if touched:
-            in_touched = F.col(self.part_col).isin(touched)
-            if stored is None:
-                old = None
-                redo = touched
-            else:
-                old = stored.where(in_touched)
-                done = {
-                    r[0]
-                    for r in old.groupBy(self.part_col)
-                    .agg(F.max(BATCH_COL).alias("_b"))
-                    .where(F.col("_b") >= batch_id)
-                    .collect()
-                }
-                redo = [p for p in touched if p not in done]
-            if redo:
-                fresh = batch.where(F.col(self.part_col).isin(redo))
-                if old is None:
-                    base = fresh.limit(0)
-                else:
-                    base = old.where(F.col(self.part_col).isin(redo)).drop(BATCH_COL)
-                new_rows = rebuild(base, fresh).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-                spread = F.pmod(F.xxhash64(*new_rows.columns), F.lit(self.files_per_partition))
-                (
-                    new_rows.repartition(F.col(self.part_col), spread)
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(self.part_col)
-                    .parquet(self.data_path)
-                )
-        record = {"batch": batch_id, **{k: (None if v is None else str(v)) for k, v in meta.items()}}
-        (
-            self.spark.createDataFrame([record])
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.path}/_commits/{batch_id:012d}")
-        )
+            stored = self._rows(last, touched)
+            rows = rebuild(fresh.limit(0) if stored is None else stored, fresh)
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+            # Spark splits a large partition over several writers and joins small ones.
+            spread = rows.withColumn(PART, part).hint("rebalance", F.col(PART))
+            spread.write.partitionBy(PART).parquet(f"{self.path}/data/{version}")
+            live |= dict.fromkeys(touched, version)
+        record = json.dumps({"live": live, "schema": schema, **meta})
+        self.spark.createDataFrame([(batch_id, record)], "batch long, record string").coalesce(1).write.json(f"{self.path}/_commits/{version}")
         return True
 
 

@@ -3,11 +3,6 @@
 Jobs that write tables (clean movements, compacted facts, report tables,
 streaming state) put them under the folder named by ``spark.checkpoint.dir``,
 which on a cluster is a shared file system every executor can reach.
-
-``VersionedTable`` gives copy-on-write snapshots with a commit log, which is
-what the incremental jobs need to restart after a failure: a version becomes
-visible only once its commit record has been written by Spark's output
-committer, so a run that dies half-way leaves the previous version in force.
 """
 
 from __future__ import annotations
@@ -16,9 +11,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,62 +46,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/ledgerlens/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-class VersionedTable:
-    """A table stored as numbered snapshots plus a commit log.
-
-    ``commit`` writes the new snapshot first and its commit record second; a
-    snapshot without a commit record is ignored by readers and overwritten by
-    the next attempt, so retrying a failed run never double counts.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.json(f"{self.path}/_commits/*")
-        except AnalysisException:
-            return None
-
-    def last_commit(self) -> dict | None:
-        """The newest commit record as a dict, or None for an empty table."""
-        commits = self._commits()
-        if commits is None or "version" not in commits.columns:
-            return None
-        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
-
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.path}/data/v={version:08d}"
-
-    def read(self) -> DataFrame | None:
-        last = self.last_commit()
-        if last is None:
-            return None
-        return self.spark.read.parquet(self.snapshot_path(int(last["version"])))
-
-    def commit(self, df: DataFrame, **meta) -> int:
-        last = self.last_commit()
-        version = 0 if last is None else int(last["version"]) + 1
-        df.write.mode("overwrite").parquet(self.snapshot_path(version))
-        record = {"version": version, **{k: (None if v is None else str(v)) for k, v in meta.items()}}
-        (
-            self.spark.createDataFrame([record])
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.path}/_commits/{version:08d}")
-        )
-        return version
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under a fresh shared folder and read it back.
 

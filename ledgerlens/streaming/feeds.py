@@ -1,13 +1,12 @@
 """Structured Streaming jobs over the movement feed.
 
-The feed is a folder that receives Parquet files in arrival order; a stream
-reads the files matching a name pattern with the declared movement schema.
+The feed is a folder that receives Parquet files in arrival order, or a single
+file; a stream reads it with the declared movement schema.
 Each micro-batch is aggregated (a partial aggregate, so the hot account is
 reduced inside each task) and folded into a ``PartitionedMergeTable`` under
 the micro-batch id. The stream's checkpoint records which files each batch
-read; after a restart Spark replays an unfinished batch with the same id, and
-the table's batch tags make that replay a no-op where it already landed. So
-the output is exactly-once without keeping the running totals a second time in
+read; after a restart Spark replays an unfinished batch with the same id, which
+is a no-op if the table has committed it. So the output is exactly-once without keeping the running totals a second time in
 the state store, and rows that arrive years late simply update their day or
 month like any other row.
 """
@@ -30,12 +29,20 @@ from ledgerlens.sources.tables import Ledger
 CLASS_NAMES = [name for name, _ in CLASS_COLUMNS]
 
 
-def movement_stream(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """The movement feed as a stream: files in ``feed_dir`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(DAILY_MOVEMENTS).option("pathGlobFilter", pattern)
+def movement_stream(spark: SparkSession, feed: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The movement feed as a stream: the files in the folder ``feed``, or that one file."""
+    reader = spark.readStream.schema(DAILY_MOVEMENTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(feed_dir)
+    # As a pattern that only the feed matches: Spark streams a single file in no other way.
+    return reader.parquet(f"{feed[:-1]}[{feed[-1]}]")
+
+
+def rows_or_none(table: PartitionedMergeTable, schema: str) -> DataFrame:
+    """The table's rows in the given columns, none before anything has arrived."""
+    none = table.spark.createDataFrame([], schema)
+    stored = table.read()
+    return none if stored is None else stored.select(*[F.col(f.name).cast(f.dataType) for f in none.schema])
 
 
 def run_into_table(

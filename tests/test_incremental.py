@@ -1,69 +1,112 @@
 """Incremental and streaming jobs: equal to the batch result after every run, and
-restartable without double counting."""
+restartable at any point without losing rows or counting them twice."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.series import daily_net_changes, month_end_class_totals
-from ledgerlens.plans.incremental import incremental_month_end_refresh, merge_daily_net_changes
+from ledgerlens.operators.totals import class_totals_by_company
+from ledgerlens.plans import jobs
+from ledgerlens.plans.incremental import incremental_month_end_refresh, merge_daily_net_changes, upsert_account_balances
+from ledgerlens.sources.merge_table import PartitionedMergeTable
 from ledgerlens.sources.tables import Ledger, read_ledger
 from ledgerlens.streaming.feeds import class_totals_stream, daily_net_changes_stream, movement_stream
-from ledgerlens.operators.totals import class_totals_by_company
 
 
 def _bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def _split_feed(ledger, at):
-    cut = F.lit(at)
-    return ledger.movements.where(F.col("loaded_at") < cut), ledger.movements.where(F.col("loaded_at") >= cut)
+def _until(movements: DataFrame, *date: int) -> DataFrame:
+    return movements.where(F.col("loaded_at") < F.lit(datetime(*date, tzinfo=timezone.utc)))
 
 
 def test_merge_daily_net_changes_equals_batch_and_repeats_are_noops(spark, sf_small, tmp_path):
     ledger = read_ledger(spark, sf_small)
     path = str(tmp_path / "daily")
-    early, _ = _split_feed(ledger, datetime(2022, 1, 1, tzinfo=timezone.utc))
-    merge_daily_net_changes(spark, early, path, days_per_commit=400)
-    assert _bag(merge_daily_net_changes(spark, early, path, days_per_commit=400)) == _bag(daily_net_changes(early))
-    full = merge_daily_net_changes(spark, ledger.movements, path, days_per_commit=700)
-    assert _bag(full) == _bag(daily_net_changes(ledger.movements))
-    again = merge_daily_net_changes(spark, ledger.movements, path, days_per_commit=1)
-    assert _bag(again) == _bag(daily_net_changes(ledger.movements))
+    early = _until(ledger.movements, 2022, 1, 1)
+    for movements in (early, early, ledger.movements, ledger.movements):
+        assert _bag(merge_daily_net_changes(spark, movements, path)) == _bag(daily_net_changes(movements))
+    assert PartitionedMergeTable(spark, path, "entry_month").last_batch() == 2
+
+
+@pytest.mark.parametrize("stop_at", ["/arrived/", "/data/", "/_commits/"])
+def test_a_stopped_merge_resumes_with_more_days_pending(spark, sf_small, tmp_path, monkeypatch, stop_at):
+    ledger = read_ledger(spark, sf_small)
+    path = str(tmp_path / "daily")
+    merge_daily_net_changes(spark, _until(ledger.movements, 2021, 1, 1), path)
+    for name in ("parquet", "json"):
+        write = getattr(DataFrameWriter, name)
+
+        def stopped(self, target, *args, write=write, **options):
+            if stop_at != "/data/" and stop_at in target:
+                raise InterruptedError
+            write(self, target, *args, **options)
+            if stop_at in target:  # after the data, before the commit record
+                raise InterruptedError
+
+        monkeypatch.setattr(DataFrameWriter, name, stopped)
+    with pytest.raises(InterruptedError):
+        merge_daily_net_changes(spark, _until(ledger.movements, 2022, 1, 1), path)
+    monkeypatch.undo()
+    assert _bag(merge_daily_net_changes(spark, ledger.movements, path)) == _bag(daily_net_changes(ledger.movements))
+
+
+def test_rows_added_to_a_merged_day_are_merged(spark, sf_small, tmp_path):
+    ledger = read_ledger(spark, sf_small)
+    noon = datetime(2022, 3, 1, 12, tzinfo=timezone.utc)
+    day = _until(ledger.movements, 2022, 1, 1).withColumn("loaded_at", F.lit(noon))
+    later = day.limit(50).withColumn("loaded_at", F.lit(noon + timedelta(hours=1)))
+    merge_daily_net_changes(spark, day, str(tmp_path / "daily"))
+    upsert_account_balances(spark, day, ledger.accounts, str(tmp_path / "balances"))
+    both = day.union(later)
+    assert _bag(merge_daily_net_changes(spark, both, str(tmp_path / "daily"))) == _bag(daily_net_changes(both))
+    known = both.join(ledger.accounts.select("account_id"), "account_id", "left_semi")
+    want = known.groupBy("account_id").agg(F.sum("amount").cast("decimal(22,2)"), F.count("*"), F.max("loaded_at"))
+    assert _bag(upsert_account_balances(spark, both, ledger.accounts, str(tmp_path / "balances"))) == _bag(want)
 
 
 def test_month_end_refresh_tracks_the_growing_feed(spark, sf_small, tmp_path):
     ledger = read_ledger(spark, sf_small)
     path = str(tmp_path / "month_end")
-    for cut in (datetime(2021, 1, 1, tzinfo=timezone.utc), datetime(2024, 6, 1, tzinfo=timezone.utc)):
-        grown = Ledger(ledger.movements.where(F.col("loaded_at") < F.lit(cut)), ledger.accounts, ledger.types, ledger.classes)
-        got = incremental_month_end_refresh(spark, grown, path)
-        assert _bag(got) == _bag(month_end_class_totals(grown))
-    final = incremental_month_end_refresh(spark, ledger, path)
-    assert _bag(final) == _bag(month_end_class_totals(ledger))
-    assert _bag(incremental_month_end_refresh(spark, ledger, path)) == _bag(final)
+    for movements in (_until(ledger.movements, 2021, 1, 1), _until(ledger.movements, 2024, 6, 1), ledger.movements, ledger.movements):
+        grown = Ledger(movements, ledger.accounts, ledger.types, ledger.classes)
+        assert _bag(incremental_month_end_refresh(spark, grown, path)) == _bag(month_end_class_totals(grown))
 
 
 def test_streams_restart_from_checkpoint_without_double_counting(spark, sf_small, tmp_path):
     ledger = read_ledger(spark, sf_small)
     feed = str(tmp_path / "feed")
-    early, late = _split_feed(ledger, datetime(2023, 1, 1, tzinfo=timezone.utc))
-    early.coalesce(1).write.parquet(f"{feed}/part1")
-    stream = movement_stream(spark, f"{feed}/*")
-    table, q = daily_net_changes_stream(spark, stream, str(tmp_path / "daily"), str(tmp_path / "ck_daily"))
-    q.awaitTermination()
-    totals, q2 = class_totals_stream(spark, movement_stream(spark, f"{feed}/*"), ledger, str(tmp_path / "tot"), str(tmp_path / "ck_tot"))
-    q2.awaitTermination()
-    assert _bag(table.read().drop("entry_month")) == _bag(daily_net_changes(early).select(table.read().drop("entry_month").columns))
-    late.coalesce(1).write.parquet(f"{feed}/part2")
-    # Restart both streams on the same checkpoints: only the new file is read.
-    table, q = daily_net_changes_stream(spark, movement_stream(spark, f"{feed}/*"), str(tmp_path / "daily"), str(tmp_path / "ck_daily"))
-    q.awaitTermination()
-    totals, q2 = class_totals_stream(spark, movement_stream(spark, f"{feed}/*"), ledger, str(tmp_path / "tot"), str(tmp_path / "ck_tot"))
-    q2.awaitTermination()
-    want = daily_net_changes(ledger.movements)
-    got = table.read().select(*want.columns)
-    assert _bag(got) == _bag(want)
-    want_tot = class_totals_by_company(ledger)
-    assert _bag(totals.read().select(*want_tot.columns)) == _bag(want_tot)
+    early = _until(ledger.movements, 2023, 1, 1)
+    late = ledger.movements.where(F.col("loaded_at") >= F.lit(datetime(2023, 1, 1, tzinfo=timezone.utc)))
+    seen = None
+    for part in (early, late):  # the second run starts on the same checkpoints and reads only the new files
+        part.coalesce(1).write.mode("append").parquet(feed)
+        seen = part if seen is None else seen.union(part)
+        stream = movement_stream(spark, feed)
+        table, query = daily_net_changes_stream(spark, stream, str(tmp_path / "daily"), str(tmp_path / "ck_daily"))
+        query.awaitTermination()
+        totals, query = class_totals_stream(spark, stream, ledger, str(tmp_path / "tot"), str(tmp_path / "ck_tot"))
+        query.awaitTermination()
+        want = daily_net_changes(seen)
+        assert _bag(table.read().select(*want.columns)) == _bag(want)
+        want = class_totals_by_company(Ledger(seen, ledger.accounts, ledger.types, ledger.classes))
+        assert _bag(totals.read().select(*want.columns)) == _bag(want)
+
+
+@pytest.mark.parametrize("rows", [None, 0])
+def test_streaming_jobs_read_a_folder_of_files_and_an_empty_feed(spark, sf_small, tmp_path, rows):
+    for name in ("ledger_accounts", "account_types", "account_classes", "daily_movements"):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        if name == "daily_movements" and rows is not None:
+            table = table.limit(rows)
+        table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("streaming_daily_net_changes", "streaming_daily_load_volume", "streaming_class_totals"):
+        got = getattr(jobs, name)(spark, str(tmp_path))
+        if rows == 0:
+            assert got.count() == 0
+        else:
+            assert _bag(got) == _bag(getattr(jobs, name)(spark, sf_small)) != []
