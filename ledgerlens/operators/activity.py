@@ -2,24 +2,19 @@
 
 All of these are single-pass aggregates with map-side partial aggregation, so
 the hot account (a large share of all rows) is reduced inside each map task
-before anything is shuffled. Approximate figures use mergeable sketches:
-``percentile_approx`` for quantiles and a bottom-k hash sketch for distinct
-counts, which is exact while a company has fewer than ``k`` accounts.
+before anything is shuffled. Quantiles are approximate and come from mergeable
+sketches (``percentile_approx``); counts are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import utc_date
 from ledgerlens.operators.chart import chart_of_accounts
 from ledgerlens.sources.tables import Ledger
 
-# Size of the bottom-k distinct-count sketch: relative standard error about 1/sqrt(k).
-DISTINCT_SKETCH_K = 4096
-TWO_POW_64 = float(2**64)
-
 
 def account_row_counts(movements: DataFrame) -> DataFrame:
     """``account_id, rows`` for every non-NULL account id, repeats included."""
@@ -29,7 +24,7 @@ def account_row_counts(movements: DataFrame) -> DataFrame:
 def hot_accounts(movements: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Accounts holding at least ``min_share`` of all rows with a non-NULL account."""
     counts = account_row_counts(movements)
-    total = movements.where(F.col("account_id").isNotNull()).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("rows").alias("_n"))
     return (
         counts.crossJoin(F.broadcast(total))
         .where(F.col("rows") >= F.col("_n") * F.lit(min_share))
@@ -56,28 +51,15 @@ def _known_company_rows(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     return movements.where(F.col("account_id").isNotNull()).join(acc, "account_id", "inner")
 
 
-def approx_distinct_by_group(df: DataFrame, group: str, value: str, k: int = DISTINCT_SKETCH_K) -> DataFrame:
-    """Estimated distinct ``value`` count per ``group`` with a bottom-k hash sketch.
+def approx_active_accounts_by_company(movements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts with at least one row, per company.
 
-    Each value is hashed to 64 bits; per group only the ``k`` smallest distinct
-    hashes are kept (a partial top-k before the shuffle). With fewer than
-    ``k`` distinct hashes the count is exact; otherwise it is ``(k - 1) / x``
-    where ``x`` is the k-th smallest hash scaled to (0, 1].
+    Rows are reduced to one per account first, after which counting exactly costs no more than
+    an estimate.
     """
-    hashed = df.select(group, F.xxhash64(F.col(value)).alias("_h")).distinct()
-    w = Window.partitionBy(group).orderBy("_h")
-    kept = hashed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    agg = kept.groupBy(group).agg(F.count(F.lit(1)).alias("_kept"), F.max("_h").alias("_kth"))
-    scaled = (F.col("_kth").cast("double") + F.lit(TWO_POW_64 / 2) + F.lit(1.0)) / F.lit(TWO_POW_64)
-    est = F.when(F.col("_kept") < k, F.col("_kept")).otherwise(F.round(F.lit(float(k - 1)) / scaled).cast("long"))
-    return agg.select(group, est.alias("estimate"))
-
-
-def approx_active_accounts_by_company(movements: DataFrame, accounts: DataFrame) -> DataFrame:
-    rows = _known_company_rows(movements, accounts).where(F.col("company_id").isNotNull())
-    return approx_distinct_by_group(rows, "company_id", "account_id").select(
-        "company_id", F.col("estimate").alias("active_accounts")
-    )
+    companies = accounts.select("account_id", "company_id").where(F.col("company_id").isNotNull())
+    active = account_row_counts(movements).join(companies, "account_id")
+    return active.groupBy("company_id").agg(F.count(F.lit(1)).alias("active_accounts"))
 
 
 def approx_amount_quantiles_by_class(ledger: Ledger, accuracy: int = 10_000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each company's cumulative month-end series (cash plus the six class totals) is
 built from per-account monthly sums. A straight line is fitted to the monthly
-changes of the last ``history_months`` months with the built-in ``regr_slope``
+changes of all months on record with the built-in ``regr_slope``
 and ``regr_intercept`` aggregates. The next ``horizon`` month ends are then
 projected in closed form: the last actual balance plus the sum of the predicted
 changes. Everything is grouped by (company, measure), and a group holds at most
@@ -58,7 +58,7 @@ def measure_month_series(ledger: Ledger) -> DataFrame:
     return dense.withColumn("balance", F.sum("change").over(w))
 
 
-def forecast_month_end_cash(ledger: Ledger, horizon: int = 6, history_months: int = 24) -> DataFrame:
+def forecast_month_end_cash(ledger: Ledger, horizon: int = 6) -> DataFrame:
     """Forecast per company and measure for the next ``horizon`` month ends.
 
     Columns: company_id, measure, month_end, forecast (decimal), last_actual,
@@ -67,10 +67,8 @@ def forecast_month_end_cash(ledger: Ledger, horizon: int = 6, history_months: in
     series = measure_month_series(ledger).withColumn(
         "_t", (F.year("month_end") * 12 + F.month("month_end")).cast("double")
     )
-    last = series.groupBy("company_id", "measure").agg(F.max("_t").alias("_t_last"))
-    recent = series.join(last, ["company_id", "measure"]).where(F.col("_t") > F.col("_t_last") - history_months)
     y = F.col("change").cast("double")
-    fit = recent.groupBy("company_id", "measure").agg(
+    fit = series.groupBy("company_id", "measure").agg(
         F.regr_slope(y, F.col("_t")).alias("_slope"),
         F.regr_intercept(y, F.col("_t")).alias("_icpt"),
         F.avg(y).alias("_mean"),

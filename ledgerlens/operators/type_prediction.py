@@ -2,8 +2,8 @@
 
 A multinomial naive Bayes model (``pyspark.ml``) is trained on accounts whose
 type and class both exist. Its features are hashed tokens: prefixes of the
-account code (first one, two and three characters) and the lower-cased words
-of the description. Training is one distributed aggregation per class, so it
+account code, up to the whole code, and the lower-cased words of the
+description. Training is one distributed aggregation per class, so it
 grows with the chart like any other aggregate. Prediction is a map over the
 accounts that reports drop.
 """
@@ -24,14 +24,13 @@ FEATURE_BITS = 16
 def account_tokens(accounts: DataFrame) -> DataFrame:
     """Accounts with a ``tokens`` array built from code prefixes and name words."""
     code = F.coalesce(F.trim(F.col("account_code")), F.lit(""))
-    prefixes = F.array(
-        *[F.when(F.length(code) >= n, F.concat(F.lit(f"c{n}:"), F.substring(code, 1, n))) for n in (1, 2, 3)]
-    )
+    lengths = F.filter(F.sequence(F.lit(0), F.length(code)), lambda n: n > 0)
+    prefixes = F.transform(lengths, lambda n: F.concat(F.lit("c:"), F.substring(code, F.lit(1), n)))
     words = F.transform(
-        F.filter(F.split(F.lower(F.coalesce(F.col("description"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1),
+        F.filter(F.split(F.lower(F.coalesce(F.col("description"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != ""),
         lambda w: F.concat(F.lit("w:"), w),
     )
-    return accounts.withColumn("tokens", F.concat(F.array_compact(prefixes), words))
+    return accounts.withColumn("tokens", F.concat(prefixes, words))
 
 
 def _pipeline(labelled: DataFrame) -> Pipeline:

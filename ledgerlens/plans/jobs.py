@@ -901,6 +901,29 @@ SELECT request_id,
 FROM r GROUP BY request_id"""
 
 
+def request_restatement_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement.request_restatement_by_day(_ledger(spark, data_dir), _requests(spark, data_dir))
+
+
+REQUEST_RESTATEMENT_BY_DAY_SQL = "WITH " + PARSED_REQUESTS_CTE + ",\n" + CHART_CTE + """,
+late AS (
+  SELECT q.request_id, CAST(m.loaded_at AS DATE) AS load_day, count(*) AS n,
+    sum(CASE WHEN c.class_id = 3 THEN coalesce(m.amount, 0) ELSE 0 END) AS asset,
+    sum(CASE WHEN c.class_id = 1 THEN coalesce(m.amount, 0)
+             WHEN c.class_id IN (2, 5) THEN -coalesce(m.amount, 0) ELSE 0 END) AS net
+  FROM checked q
+  JOIN chart c ON q.scope_company IS NULL OR c.company_id = q.scope_company
+  JOIN daily_movements m ON m.account_id = c.account_id AND m.loaded_at > q.requested_at
+    AND (q.as_of IS NULL OR m.entry_date <= q.as_of)
+  WHERE q.status = 'ok'
+  GROUP BY ALL)
+SELECT request_id, load_day,
+  CAST(sum(n) OVER w AS BIGINT) AS late_rows,
+  CAST(sum(asset) OVER w AS DECIMAL(22,2)) AS asset_change,
+  CAST(sum(net) OVER w AS DECIMAL(22,2)) AS net_result_change
+FROM late WINDOW w AS (PARTITION BY request_id ORDER BY load_day)"""
+
+
 def financial_position_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.financial_position_batch(_ledger(spark, data_dir), _requests(spark, data_dir))
 

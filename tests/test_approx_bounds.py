@@ -80,9 +80,7 @@ def test_active_accounts_by_company(spark, folder):
         ).fetchall()
     )
     got = {r.company_id: r.active_accounts for r in jobs.approx_active_accounts_by_company(spark, path).collect()}
-    assert set(got) == set(exact)
-    for k, n in exact.items():
-        assert got[k] == n if n <= 100 else abs(got[k] - n) <= 0.05 * n
+    assert got == exact
 
 
 def test_top_accounts_by_rows(spark, folder):

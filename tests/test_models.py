@@ -33,7 +33,7 @@ def test_forecast_continues_a_straight_line_exactly(spark):
     ledger = _ledger(spark, moves, [(1, "1000", "Cash", 30, 1), (2, "3000", "Capital", 60, 1)], [(30, "Cash and Bank", 3), (60, "Equity", 6)])
     got = {
         (r.measure, r.month_end): r.forecast
-        for r in forecast_month_end_cash(ledger, horizon=3, history_months=24).collect()
+        for r in forecast_month_end_cash(ledger, horizon=3).collect()
     }
     last = sum(100 + 10 * i for i in range(24))
     expect = [last + sum(100 + 10 * (24 + k) for k in range(h)) for h in (1, 2, 3)]

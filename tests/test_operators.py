@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.activity import approx_distinct_by_group, approx_top_accounts_by_rows
+from ledgerlens.operators.activity import approx_active_accounts_by_company, approx_top_accounts_by_rows
 from ledgerlens.operators.audit import audit_sample_movements
 from ledgerlens.operators.consolidation import consolidation_account_groups
 from ledgerlens.sources.merge_table import PartitionedMergeTable, summed
@@ -79,14 +79,13 @@ def test_consolidation_matches_brute_force_on_random_chart(spark):
     assert got == _components(accounts)
 
 
-def test_distinct_sketch_is_exact_for_small_and_close_for_large(spark):
-    small = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), (F.col("id") % 97).alias("v"))
-    got = {r.g: r.estimate for r in approx_distinct_by_group(small, "g", "v").collect()}
-    exact = {g: len({i % 97 for i in range(3000) if i % 3 == g}) for g in range(3)}
-    assert got == exact
-    large = spark.range(0, 200_000).select(F.lit(1).alias("g"), (F.col("id") * 7919 % 150_000).alias("v"))
-    est = approx_distinct_by_group(large, "g", "v").collect()[0].estimate
-    assert abs(est - 150_000) / 150_000 < 0.05
+def test_active_accounts_are_counted_once_and_only_if_they_moved(spark):
+    t = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Accounts 1 and 2 of company 1 moved, 3 did not; 4 has no company, 9 does not exist.
+    moved = spark.createDataFrame([(a, None, None, t) for a in (1, 1, 2, 4, 9, None, 5)], DAILY_MOVEMENTS)
+    accounts = [(1, "a", "a", 30, 1), (2, "b", "b", 30, 1), (3, "c", "c", 30, 1), (4, "d", "d", 30, None), (5, "e", "e", 30, 2)]
+    got = approx_active_accounts_by_company(moved, spark.createDataFrame(accounts, LEDGER_ACCOUNTS))
+    assert {tuple(r) for r in got.collect()} == {(1, 2), (2, 1)}
 
 
 def test_top_accounts_by_rows_lists_the_heavy_ones_in_order(spark):
