@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
     activity,
+    aging,
     audit,
     balances,
     behaviour,
     chart,
     consolidation,
+    fiscal,
     forecast,
     quality,
     requests,
@@ -31,7 +33,7 @@ from ledgerlens.operators import (
     type_prediction,
 )
 from ledgerlens.operators.statement import DISPLAY_COLUMNS, LINE_COLUMNS
-from ledgerlens.plans import batch, incremental, loading, report, restatement
+from ledgerlens.plans import batch, fiscal_statements, incremental, loading, report, restatement
 from ledgerlens.sources.storage import new_run_dir
 from ledgerlens.sources.tables import Ledger, read_ledger, read_requests, read_table
 from ledgerlens.streaming import feeds
@@ -933,6 +935,123 @@ def write_financial_position_reports(spark: SparkSession, data_dir: str) -> Data
     return batch.write_financial_position_reports(_ledger(spark, data_dir), _requests(spark, data_dir), path)
 
 
+# ---------------------------------------------------------------- fiscal years and open balances
+
+
+def statement_by_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    years = read_table(spark, data_dir, "fiscal_years")
+    path = new_run_dir(spark, "fiscal_year_statements")
+    return fiscal_statements.statement_by_fiscal_year(_ledger(spark, data_dir), _requests(spark, data_dir), years, path)
+
+
+# Every movement of a fiscal year's company up to the year's end.
+FISCAL_ROWS_CTE = CHART_CTE + """,
+fiscal_rows AS (
+  SELECT y.fiscal_year_id, y.company_id, y.end_date, c.* EXCLUDE (company_id),
+    m.amount AS amount, m.entry_date >= y.start_date AS in_year
+  FROM fiscal_years y JOIN chart c ON c.company_id = y.company_id
+  JOIN daily_movements m ON m.account_id = c.account_id AND m.entry_date <= y.end_date)"""
+
+STATEMENT_BY_FISCAL_YEAR_SQL = "WITH " + FISCAL_ROWS_CTE + """,
+wanted AS (
+  SELECT * FROM fiscal_rows WHERE fiscal_year_id IN (
+    SELECT y.fiscal_year_id FROM fiscal_years y JOIN statement_requests q
+      ON q.fiscal_year = CAST(y.fiscal_year AS VARCHAR) AND coalesce(q.company_id, 0) IN (0, y.company_id))),
+totals AS (
+  SELECT fiscal_year_id, in_year, amount,
+    CASE class_id WHEN 1 THEN amount WHEN 2 THEN -amount WHEN 5 THEN -amount ELSE 0 END AS net,
+    CASE class_id WHEN 3 THEN 0 WHEN 7 THEN 0 WHEN 2 THEN -amount WHEN 5 THEN -amount ELSE amount END AS total
+  FROM wanted),
+rows_out AS (
+  SELECT fiscal_year_id, 'line' AS kind, class_name AS account, type_name AS account_type, account_id AS id,
+    account_code AS acc_id, description, sum(amount) AS amount, sum(amount) FILTER (WHERE in_year) AS year_change
+  FROM wanted WHERE class_id IN (3, 4, 6) AND account_code IS NOT NULL AND description IS NOT NULL AND type_name IS NOT NULL
+  GROUP BY ALL
+  UNION ALL
+  SELECT fiscal_year_id, 'result', 'Equity', 'Equity', -1, '-1',
+    CASE WHEN sum(net) > 0 THEN 'NET PROFIT' ELSE 'NET LOSS' END, sum(net), sum(net) FILTER (WHERE in_year)
+  FROM totals GROUP BY fiscal_year_id
+  UNION ALL
+  SELECT fiscal_year_id, 'closing', '99999999', 'Total Liability and Equity', 99999999, NULL,
+    'Total Liability and Equity', sum(total), sum(total) FILTER (WHERE in_year)
+  FROM totals GROUP BY fiscal_year_id)
+SELECT * REPLACE (CAST(amount AS DECIMAL(22,2)) AS amount, CAST(coalesce(year_change, 0) AS DECIMAL(22,2)) AS year_change)
+FROM rows_out WHERE amount <> 0"""
+
+
+def cash_flow_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    years, activities = read_table(spark, data_dir, "fiscal_years"), read_table(spark, data_dir, "cash_flow_types")
+    return fiscal.cash_flow_statement(_ledger(spark, data_dir), years, activities)
+
+
+CASH_FLOW_STATEMENT_SQL = "WITH " + FISCAL_ROWS_CTE + """,
+r AS (
+  SELECT f.*, t.activity, f.class_id = 3 AND coalesce(t.activity, '') = 'cash' AS is_cash
+  FROM fiscal_rows f LEFT JOIN cash_flow_types t ON t.type_id = f.type_id),
+changes AS (
+  SELECT fiscal_year_id, coalesce(activity, 'unclassified') AS activity, type_id,
+    coalesce(sum(CASE WHEN class_id = 3 THEN -amount ELSE amount END), 0) AS amount
+  FROM r WHERE in_year AND NOT is_cash AND class_id IN (3, 4, 6) GROUP BY ALL),
+tot AS (
+  SELECT y.fiscal_year_id,
+    coalesce(sum(r.amount) FILTER (WHERE is_cash AND NOT in_year), 0) AS opening,
+    coalesce(sum(r.amount) FILTER (WHERE is_cash), 0) AS closing,
+    coalesce(sum(CASE WHEN class_id = 1 THEN r.amount ELSE -r.amount END)
+      FILTER (WHERE in_year AND class_id IN (1, 2, 5)), 0) AS net
+  FROM fiscal_years y LEFT JOIN r ON r.fiscal_year_id = y.fiscal_year_id GROUP BY 1),
+other AS (SELECT fiscal_year_id, sum(amount) AS amount FROM changes GROUP BY 1)
+SELECT fiscal_year_id, 'change' AS line, activity, type_id, CAST(amount AS DECIMAL(22,2)) AS amount FROM changes
+UNION ALL SELECT fiscal_year_id, 'opening cash', NULL, NULL, opening FROM tot
+UNION ALL SELECT fiscal_year_id, 'closing cash', NULL, NULL, closing FROM tot
+UNION ALL SELECT fiscal_year_id, 'net result', NULL, NULL, net FROM tot
+UNION ALL SELECT tot.fiscal_year_id, 'unexplained', NULL, NULL, closing - opening - net - coalesce(other.amount, 0)
+  FROM tot LEFT JOIN other ON other.fiscal_year_id = tot.fiscal_year_id"""
+
+
+def close_fiscal_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fiscal.close_fiscal_years(_ledger(spark, data_dir), read_table(spark, data_dir, "fiscal_years"))
+
+
+CLOSE_FISCAL_YEARS_SQL = "WITH " + FISCAL_ROWS_CTE + """,
+equity AS (
+  SELECT company_id, account_id FROM chart WHERE class_id = 6 AND company_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY type_id DESC, account_id) = 1),
+sums AS (
+  SELECT f.fiscal_year_id, f.account_id, f.class_id, f.end_date, e.account_id AS equity_id, sum(f.amount) AS amount
+  FROM fiscal_rows f JOIN equity e ON e.company_id = f.company_id
+  WHERE f.in_year AND f.class_id IN (1, 2, 5) GROUP BY ALL HAVING sum(f.amount) <> 0)
+SELECT fiscal_year_id, account_id, end_date AS entry_date, CAST(-amount AS DECIMAL(22,2)) AS amount FROM sums
+UNION ALL
+SELECT fiscal_year_id, equity_id, end_date, CAST(sum(CASE WHEN class_id = 1 THEN amount ELSE -amount END) AS DECIMAL(22,2))
+FROM sums GROUP BY ALL HAVING sum(CASE WHEN class_id = 1 THEN amount ELSE -amount END) <> 0"""
+
+
+def aged_open_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aging.aged_open_balances(_ledger(spark, data_dir), REPORT_AS_OF)
+
+
+AGED_OPEN_BALANCES_SQL = "WITH " + CHART_CTE + f""",
+r AS (
+  SELECT c.account_id, c.company_id, c.type_id, m.entry_date, m.amount,
+    sum(m.amount) OVER (PARTITION BY c.account_id) AS balance
+  FROM daily_movements m JOIN chart c ON c.account_id = m.account_id
+  WHERE c.class_id IN (3, 4) AND m.entry_date <= {_D} AND m.amount IS NOT NULL),
+own AS (
+  SELECT *, sum(abs(amount)) OVER (PARTITION BY account_id ORDER BY entry_date DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - abs(amount) AS later
+  FROM r WHERE balance <> 0 AND sign(amount) = sign(balance)),
+aged AS (
+  SELECT *, {_D} - entry_date AS age,
+    CAST(sign(balance) AS INT) * least(abs(amount), greatest(abs(balance) - later, 0)) AS still_open
+  FROM own)
+SELECT account_id, company_id, type_id, CAST(any_value(balance) AS DECIMAL(22,2)) AS balance,
+  CAST(sum(CASE WHEN age <= 30 THEN still_open ELSE 0 END) AS DECIMAL(22,2)) AS days_0_30,
+  CAST(sum(CASE WHEN age BETWEEN 31 AND 60 THEN still_open ELSE 0 END) AS DECIMAL(22,2)) AS days_31_60,
+  CAST(sum(CASE WHEN age BETWEEN 61 AND 90 THEN still_open ELSE 0 END) AS DECIMAL(22,2)) AS days_61_90,
+  CAST(sum(CASE WHEN age > 90 THEN still_open ELSE 0 END) AS DECIMAL(22,2)) AS over_90
+FROM aged GROUP BY account_id, company_id, type_id"""
+
+
 # ---------------------------------------------------------------- incremental and streaming
 
 

@@ -56,10 +56,29 @@ STATEMENT_REQUESTS = T.StructType(
     ]
 )
 
+FISCAL_YEARS = T.StructType(
+    [
+        T.StructField("fiscal_year_id", T.LongType(), True),
+        T.StructField("company_id", T.LongType(), True),
+        T.StructField("fiscal_year", T.IntegerType(), True),
+        T.StructField("start_date", T.DateType(), True),
+        T.StructField("end_date", T.DateType(), True),
+    ]
+)
+
+CASH_FLOW_TYPES = T.StructType(
+    [
+        T.StructField("type_id", T.LongType(), True),
+        T.StructField("activity", T.StringType(), True),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "account_classes": ACCOUNT_CLASSES,
     "account_types": ACCOUNT_TYPES,
     "ledger_accounts": LEDGER_ACCOUNTS,
     "daily_movements": DAILY_MOVEMENTS,
     "statement_requests": STATEMENT_REQUESTS,
+    "fiscal_years": FISCAL_YEARS,
+    "cash_flow_types": CASH_FLOW_TYPES,
 }

@@ -11,8 +11,9 @@ import duckdb
 import pytest
 
 from ledgerlens.plans import jobs
+from ledgerlens.sources.schemas import TABLE_SCHEMAS
 
-TABLES = ["account_classes", "account_types", "ledger_accounts", "daily_movements", "statement_requests"]
+TABLES = list(TABLE_SCHEMAS)
 NAMES = sorted(
     n
     for n in re.findall(r"^def ([a-z][a-z0-9_]*)\(spark", open(jobs.__file__).read(), re.M)
