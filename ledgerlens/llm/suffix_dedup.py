@@ -15,7 +15,8 @@ suffix per byte is far too much to move. Three steps keep what is sorted small a
 
 Suffixes are ordered by their seed's hash and then by their bytes, which keeps those with
 a long common prefix together. A seed with very many different surroundings is spread over
-several merges, and its windows are compared by one more exchange.
+several merges. Each of these settles the strings that it holds twice and sends one of each
+string on, with its count, to be compared across merges.
 """
 
 from __future__ import annotations
@@ -74,19 +75,20 @@ def remove_repeated_strings(
     merges = max(1, n_edges // MERGE_SIZE)
     edges = (
         stretches.join(varied, "seed")
-        .select("seed", "first.*", "windows", "shift", (F.col("kinds") > MERGE_SIZE).alias("spread"))
-        .withColumn("merge", F.when(F.col("spread"), F.pmod(F.xxhash64("seed", "row_id"), F.lit(merges))).otherwise(F.pmod("seed", F.lit(merges))))
+        .select("seed", "first.*", "windows", "shift", F.ceil(F.col("kinds") / MERGE_SIZE).alias("slots"))
+        .withColumn("spread", F.col("slots") > 1)
+        .withColumn("merge", F.pmod(F.pmod("seed", F.lit(merges)) + F.pmod(F.xxhash64("row_id", "start"), "slots"), F.lit(merges)))
         .groupBy("row_id")
         .agg(F.collect_list(F.struct("seed", "start", "windows", "shift", "spread", "merge")).alias("edges"))
     )
     # The merged edges have three readers below. All are in one plan, which shuffles the texts once.
     runs = rows.join(edges, "row_id").mapInArrow(_sorted_runs(text_col, least_bytes), "merge long, run binary")
-    compared = runs.groupBy("merge").applyInArrow(_merge(least_bytes), "row_id long, start long, end long, string long")
-    spread = compared.where("string is not null")
-    again = spread.groupBy("string").count().where("count > 1").select("string")
+    compared = runs.groupBy("merge").applyInArrow(_merge(least_bytes), "row_id long, start long, end long, string long, copies long")
+    asked = compared.where("string is not null")
+    again = asked.groupBy("string").agg(F.sum("copies").alias("copies")).where("copies > 1").select("string")
     found = (
-        copied.union(compared.where("string is null").drop("string"))
-        .union(spread.join(again, "string").drop("string"))
+        copied.union(compared.where("string is null").drop("string", "copies"))
+        .union(asked.drop("copies").join(again, "string").drop("string"))
         .groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     )
     schema = T.StructType([rows.schema["row"], *T._parse_datatype_string(RESULT).fields])
@@ -150,12 +152,20 @@ def _merge(width: int) -> Callable[[pa.Table], pa.Table]:
         hashes = RollingHash(np.frombuffer(b"".join(texts), np.uint8), SYMBOL_BASE).of(at, at + width)
         seed = np.array([int.from_bytes(k[:8], "big") for k in keys], np.uint64)
         strings = mixed(hashes ^ mixed(seed)[each]).view(np.int64)
-        _, kind, count = np.unique(strings, return_inverse=True, return_counts=True)
-        open_ = spread[each] > 0
-        out = open_ | (count[kind] > 1)
-        begin = (start[each] + step)[out]
+        _, first, kind, count = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+        # Other merges may hold the strings of a spread seed too. One window asks them for all its copies here.
+        asks = np.zeros(len(each), bool)
+        asks[first] = spread[each[first]] > 0
+        found = np.flatnonzero((count[kind] > 1) & ~asks)
+        turn = np.ones(len(found), bool)
+        turn[1:] = (np.diff(found) > 1) | (np.diff(each[found]) > 0)
+        last = found[np.append(turn[1:], True)[: len(found)]]
+        found, asks = found[turn], np.flatnonzero(asks)
+        begin, end = np.append(found, asks), np.append(last, asks)
+        open_ = np.arange(len(begin)) >= len(found)
         return pa.table({
-            "row_id": row_id[each][out], "start": begin, "end": begin + 1, "string": pa.array(strings[out], mask=~open_[out]),
+            "row_id": row_id[each[begin]], "start": start[each[begin]] + step[begin], "end": start[each[end]] + step[end] + 1,
+            "string": pa.array(strings[begin], mask=~open_), "copies": pa.array(count[kind[begin]], mask=~open_),
         })
 
     return run
