@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_benchmark_items
 from ledgerlens.llm.language_id import UNKNOWN, identify_languages, train_language_model
-from ledgerlens.llm.piece_tokens import decode_ids, encode_texts
+from ledgerlens.llm.piece_tokens import encode_texts
 from ledgerlens.llm.queries import piece_model
 from ledgerlens.llm.rows import identified
 from ledgerlens.llm.simhash_dedup import near_duplicate_groups
@@ -55,9 +55,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, lang, source, n_tokens, ids, decoded``: the documents as token ids, and back."""
-    model = piece_model()
-    encoded = encode_texts(docs, model).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
-    return decode_ids(encoded, model)
+    encoded = encode_texts(docs, piece_model(), round_trip=True)
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

@@ -33,22 +33,29 @@ REMEMBERED, LONGEST = 100_000, 40
 Batches = Iterator[pa.RecordBatch]
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", round_trip: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the text's token ids without begin or end marks.
 
+    With ``round_trip`` also ``decoded``, what :func:`decode_ids` makes of the ids. Both come
+    from one pass, so a task needs one Python worker instead of two.
+
     ``model`` is the content of a SentencePiece model file of the BPE kind with byte
-    fallback and no text normalisation. A null or empty text has no ids. A column named
-    ``ids`` is replaced.
+    fallback and no text normalisation. A null or empty text has no ids. Columns named
+    like a result are replaced.
     """
-    return _mapped(docs, "ids", T.ArrayType(T.IntegerType()), model, _encoded(text_col))
+    steps = {"ids": (T.ArrayType(T.IntegerType()), _encoded(text_col))}
+    if round_trip:
+        steps["decoded"] = T.StringType(), lambda pieces, part, ids: _decoded(pieces, ids)
+    return _mapped(docs, model, steps)
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
     """``docs`` with ``decoded``, the text that the ids stand for (null or no ids: empty)."""
-    return _mapped(docs, "decoded", T.StringType(), model, _decoded(ids_col))
+    return _mapped(docs, model, {"decoded": (T.StringType(), lambda pieces, part: _decoded(pieces, text_of(part, ids_col)))})
 
 
-def _mapped(docs: DataFrame, result: str, kind: T.DataType, model: bytes, each: Callable) -> DataFrame:
+def _mapped(docs: DataFrame, model: bytes, steps: dict[str, tuple[T.DataType, Callable]]) -> DataFrame:
+    """``docs`` with a column for each step, which is given the results of the steps before it."""
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -57,10 +64,14 @@ def _mapped(docs: DataFrame, result: str, kind: T.DataType, model: bytes, each:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([part.column("row"), each(pieces, part)], ["row", result])
+                found: list[pa.Array] = []
+                for _, step in steps.values():
+                    found.append(step(pieces, part, *found))
+                yield pa.RecordBatch.from_arrays([part.column("row"), *found], ["row", *steps])
         pieces.known, pieces.older = {}, {}  # Spark keeps the worker, next to those of later stages
 
-    return unpacked(rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField(result, kind)])), result)
+    results = [T.StructField(name, kind) for name, (kind, _) in steps.items()]
+    return unpacked(rows.mapInArrow(run, T.StructType([rows.schema["row"], *results])), *steps)
 
 
 def _encoded(text: str) -> Callable:
@@ -72,15 +83,11 @@ def _encoded(text: str) -> Callable:
     return each
 
 
-def _decoded(ids: str) -> Callable:
-    def each(pieces: Pieces, batch: pa.RecordBatch) -> pa.Array:
-        column = text_of(batch, ids)
-        lengths = np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-        ends = np.cumsum(lengths)
-        flat = column.flatten().to_numpy()
-        return pa.array([pieces.decode(flat[b - n : b]) for b, n in zip(ends.tolist(), lengths.tolist())], pa.string())
-
-    return each
+def _decoded(pieces: Pieces, ids: pa.Array) -> pa.Array:
+    lengths = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    ends = np.cumsum(lengths)
+    flat = ids.flatten().to_numpy()
+    return pa.array([pieces.decode(flat[b - n : b]) for b, n in zip(ends.tolist(), lengths.tolist())], pa.string())
 
 
 class Pieces:

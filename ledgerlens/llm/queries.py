@@ -12,7 +12,7 @@ from ledgerlens.llm.decontamination import find_benchmark_items
 from ledgerlens.llm.embedding_dedup import near_duplicate_vectors
 from ledgerlens.llm.language_id import identify_languages, train_language_model
 from ledgerlens.llm.license_scan import scan_licenses
-from ledgerlens.llm.piece_tokens import decode_ids, encode_texts
+from ledgerlens.llm.piece_tokens import encode_texts
 from ledgerlens.llm.sharding import shard_by_size
 from ledgerlens.llm.simhash_dedup import near_duplicate_groups
 from ledgerlens.llm.substring_dedup import remove_earlier_passages
@@ -62,9 +62,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids and the text decoded from them, as digests."""
-    model = piece_model()
-    encoded = encode_texts(_table(spark, data_dir, "documents", "doc_id", "text"), model).select("doc_id", "ids")
-    return decode_ids(encoded, model).select(
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return encode_texts(docs, piece_model(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

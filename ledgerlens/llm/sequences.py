@@ -67,18 +67,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class RollingHash:
     """64-bit hashes of any ranges of a symbol array, from prefix sums of powers."""
 
+    #: Powers that a worker keeps for each base; longer arrays have theirs made anew.
+    _KEPT = 1 << 19
     _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def __init__(self, symbols: np.ndarray, base: int):
         n = len(symbols) + 1
         powers = self._powers.get(base)
         if powers is None or len(powers[0]) < n:
-            size = 1 << max(16, n.bit_length())
+            size = max(n, self._KEPT)
             powers = tuple(
                 np.concatenate([[np.uint64(1)], np.full(size - 1, b, np.uint64)]).cumprod(dtype=np.uint64)
                 for b in (np.uint64(base), np.uint64(pow(base, -1, 1 << 64)))
             )
-            if size <= 1 << 22:
+            if size == self._KEPT:
                 self._powers[base] = powers
         self._back = powers[1]
         self._sums = np.zeros(n, np.uint64)

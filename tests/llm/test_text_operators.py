@@ -35,9 +35,12 @@ def test_tokens_equal_those_of_the_library(spark, model_file):
     with open(model_file, "rb") as f:
         model = f.read()
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    for row in decode_ids(encode_texts(docs, model), model).collect():
-        want = library.encode(texts[row.doc_id] or "")
-        assert row.ids == want and row.decoded == library.decode(want)
+    for result in (decode_ids(encode_texts(docs, model), model), encode_texts(docs, model, round_trip=True)):
+        rows = result.collect()
+        assert len(rows) == len(texts)
+        for row in rows:
+            want = library.encode(texts[row.doc_id] or "")
+            assert row.ids == want and row.decoded == library.decode(want)
 
 
 def test_leaked_items_are_found_by_containment(spark):
