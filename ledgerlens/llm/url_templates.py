@@ -1,10 +1,11 @@
 """Allow or block web addresses by rules, and by path templates where no rule fits.
 
-For each host, the paths form a tree of segments. Where a place in the tree has many
-different segments (titles, names) or one holds digits (ids, dates), they are generalised into a wildcard. Of the
-branches that remain, labelled ones whose share of blocked pages doesn't differ from their
-siblings' by more than chance are merged as well. What is left are a few templates for each
-host, such as ``/en/*``. A template is rejected if too few of its labelled pages are good. The
+For each host, the paths form a tree of segments. Segments that hold digits (ids, dates) are
+generalised into the wildcard ``*``. Of the others, labelled branches whose share of blocked
+pages doesn't differ from their siblings' by more than chance are merged into ``?``, and those
+that differ stay apart, however many there are. Where many branches have no labelled page
+(titles, names), these are merged into ``#``. They never join labelled ones, so a blocked section
+says nothing about a section beside it. What is left are a few templates for each host, such as ``/en/*``. A template is rejected if too few of its labelled pages are good. The
 share is smoothed towards the share of the host's pages that aren't known to be bad, and that
 towards the share among all pages, so that little evidence never decides alone.
 
@@ -20,8 +21,10 @@ from ledgerlens.sources.storage import materialize
 
 #: Path segments that a template tells apart; further ones are one wildcard.
 DEPTH = 3
-#: A place with more different segments than this becomes a wildcard.
+#: If a place has more unlabelled branches than this, they share a template. Without labels, that changes no verdict.
 MOST_BRANCHES = 12
+#: Merged branches: labelled ones that agree, and unlabelled ones. No path holds these characters.
+ALIKE, UNLABELLED = "/?", "/#"
 #: Pages that the smoothing counts for, and the share of good pages that a template needs.
 SMOOTHING, LEAST_PURITY = 10.0, 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -77,15 +80,20 @@ def _templates(counts: DataFrame) -> DataFrame:
     for depth in range(DEPTH):
         own = F.get("segments", F.lit(depth))
         branches = tree.groupBy("host", "template", own.alias("branch")).agg(*[F.sum(c).alias(c) for c in ("labelled", "bad")])
-        places = branches.groupBy("host", "template").agg(F.count("branch").alias("kinds"), *[F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")])
+        named = branches.where("branch <> '*'")
+        places = named.groupBy("host", "template").agg(
+            F.count_if(F.col("labelled") > 0).alias("kinds"), F.count_if(F.col("labelled") == 0).alias("unlabelled"),
+            *[F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")],
+        )
         share = F.try_divide("all_bad", "all_labelled")
         # Standard errors between the branch's blocked share and that of all branches here.
         error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.nullif("labelled", F.lit(0)))
-        similar = F.coalesce(F.abs(F.try_divide("bad", "labelled") - share) <= 2 * error, F.lit(False)) & (F.col("kinds") > 1)
-        wild = (F.col("kinds") > MOST_BRANCHES) | similar
-        kept = branches.join(places, ["host", "template"]).select(
+        alike = (F.abs(F.try_divide("bad", "labelled") - share) <= 2 * error) & (F.col("kinds") > 1)
+        kept = branches.join(places, ["host", "template"], "left").select(
             "host", "template", "branch",
-            F.when(F.col("branch").isNull(), "").when(wild, "/*").otherwise(F.concat(F.lit("/"), "branch")).alias("step"),
+            F.when(F.col("branch").isNull(), "").when(F.col("branch") == "*", "/*").when(alike, ALIKE)
+            .when((F.col("labelled") == 0) & (F.col("unlabelled") > MOST_BRANCHES), UNLABELLED)
+            .otherwise(F.concat(F.lit("/"), "branch")).alias("step"),
         )
         tree = (
             tree.withColumn("branch", own).alias("t")

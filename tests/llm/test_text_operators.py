@@ -154,6 +154,18 @@ def test_addresses_by_rule_and_by_template(spark):
     assert verdicts["http://bad.org/p/25"] == "block" and verdicts["http://good.org/p/25"] == "allow"
 
 
+@pytest.mark.parametrize("sections", [10, 11, 40])
+def test_blocked_sections_say_nothing_about_others(spark, sections):
+    rules = {"net/es/": "block", "net/fr/": "block", "net/de/": "allow"}
+    names = ["es", "fr", "de", *(f"part-{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(sections)), "2024"]
+    urls = [f"http://large.net/{name}/{i}" for name in names for i in range(100 if name in ("es", "fr") else 60)]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).collect()
+    assert len(got) == len(urls)
+    assert {r.path.split("/")[1] for r in got if r.verdict == "block"} == {"es", "fr"}
+    templates = {name: {r.template for r in got if r.path.startswith(f"/{name}/")} for name in ("es", "de", "part-aa", "2024")}
+    assert len(set.union(*templates.values())) == 4
+
+
 @pytest.mark.parametrize("block,turn", [(4096, 16384), (16, 40)])
 def test_vector_links_match_brute_force(spark, monkeypatch, block, turn):
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
