@@ -1,9 +1,12 @@
 """License notices in texts, by how much a known notice helps to compress them.
 
-Sentences that speak of licensing are candidates. Each is compressed once on its own and once with
-every template as a zstandard raw dictionary. A dictionary that holds the same wording saves
-most of the bytes, whatever the order of its parts, so the reduction ranks the templates without
-any rule for the language. The best few are confirmed by the exact differences in wording.
+Sentences that speak of licensing are candidates, alone and with the text that follows, as far
+as a notice can reach. Lines are joined for this, without comment marks, as most notices are
+wrapped. Each candidate is compressed once on its own and once with every template as a zstandard
+raw dictionary. A dictionary that holds the same wording saves most of the bytes, whatever the
+order of its parts, so the reduction ranks the templates without any rule for the language. The
+best few are confirmed by the exact differences in wording. Of notices that overlap, the one
+that explains most words stays.
 """
 
 from __future__ import annotations
@@ -45,13 +48,37 @@ TEMPLATES = {
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
-SPEAKS_OF_LICENSING = r"(?i)licen[sc]e|copyright|permission is|redistribut|\bCC BY|SPDX"
+#: Titles of license texts, which count only on lines of their own.
+TITLES = {
+    "Apache License Version 2.0": "Apache-2.0",
+    "BSD 2-Clause License": "BSD-2-Clause",
+    "BSD 3-Clause License": "BSD-3-Clause",
+    "GNU Affero General Public License Version 3": "AGPL-3.0",
+    "GNU General Public License Version 2": "GPL-2.0",
+    "GNU General Public License Version 3": "GPL-3.0",
+    "GNU Lesser General Public License Version 2.1": "LGPL-2.1",
+    "GNU Lesser General Public License Version 3": "LGPL-3.0",
+    "GNU Library General Public License Version 2": "LGPL-2.0",
+    "ISC License": "ISC",
+    "MIT License": "MIT",
+    "The MIT License": "MIT",
+    "The MIT License (MIT)": "MIT",
+    "Mozilla Public License Version 2.0": "MPL-2.0",
+}
+SPEAKS_OF_LICENSING = r"(?i)licen[sc]e|copyright|permission (?:is|to use)|redistribut|\bCC BY|SPDX|unencumbered"
 #: Templates that are compared word by word after ranking.
-CONFIRMED = 4
+CONFIRMED = 12
 FINDING = "array<struct<license:string,line:int,text:string,reduction:double,missing:array<string>,added:array<string>>>"
 Batches = Iterator[pa.RecordBatch]
 sentences = re.compile(r"(?<=[.!?])\s+(?=[A-Z])").split
-find_words = re.compile(r"[\w.+-]*\w").findall
+words_in = re.compile(r"[\w.+-]*\w")
+find_words = words_in.findall
+speaks_of_licensing = re.compile(SPEAKS_OF_LICENSING).search
+#: What can begin a line of a comment.
+comment_mark = re.compile(r"(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|>+|\(\*|(?:dnl|rem)\b|\.\. )?\s*", re.I).match
+without_date = re.compile(r",\s+(?:\d+\s+)?\w+\s+\d{4}$").sub
+#: Where a sentence in joined lines ends.
+ends_in = re.compile(r"(?<=[.!?])\s+(?=[A-Z])|\n\s*\n").finditer
 
 
 def scan_licenses(
@@ -59,11 +86,11 @@ def scan_licenses(
 ) -> DataFrame:
     """``docs`` with ``licenses``: every notice found, in the order of the text.
 
-    A sentence matches the template that explains it best if that saves at least
-    ``least_reduction`` of its compressed size and at most ``most_different`` of the template's
-    words are missing. A template's numbers, such as a version, must all be there. ``missing``
-    and ``added`` list the exact differences in words; words around the notice in the same
-    sentence aren't counted as added. ``line`` counts from 1.
+    A notice may be one sentence or a whole text over many lines, also in a comment. It matches
+    the template that explains most of its words if that saves at least ``least_reduction`` of
+    its compressed size and at most ``most_different`` of the template's words are missing. A
+    template's numbers, such as a version, must all be there. ``missing`` and ``added`` list the exact differences in words; words around the
+    notice aren't counted as added. ``line``, where the notice begins, counts from 1.
 
     A null or empty text has no notices. A column named ``licenses`` is replaced.
     """
@@ -84,54 +111,133 @@ class LicenseMatcher:
             for name, wordings in templates.items()
             for wording in wordings
         ]
-        self.known: dict[str, dict | None] = {}
-
-    def match(self, line: str) -> dict | None:
-        """The sentence's notice and how it differs from the template, if it is one."""
+        self.titles = {tuple(find_words(title.lower())): name for title, name in TITLES.items() if name in templates}
+        self.longest = max((len(words) for _, words, _ in self.templates), default=0)
+        self.known: dict[str, tuple | None] = {}
+
+    def notices(self, content: str) -> list[dict]:
+        """All notices in a text, in its order."""
+        lines = [_uncommented(line) for line in content.split("\n")]
+        text = "\n".join(lines)
+        found = []
+        at = 0
+        for line, following in zip(lines, [*lines[1:], ""]):
+            if speaks_of_licensing(line):
+                for title in (line, f"{line}\n{following}"):
+                    words = tuple(find_words(without_date("", title).lower())) if len(title) < 100 else ()
+                    if name := self.titles.get(words):
+                        notice = {"license": name, "reduction": 1.0, "missing": [], "added": [], "text": title}
+                        found.append((len(words), at, at + len(title), notice))
+                start = at
+                for sentence in sentences(line):
+                    start = text.index(sentence, start)
+                    if speaks_of_licensing(sentence) and (match := self.match(sentence.strip())):
+                        found.append((match[0], start, start + len(sentence), match[1] | {"text": sentence.strip()}))
+                    start += len(sentence)
+            at += len(line) + 1
+        start = 0
+        for end in [*(m.start() for m in ends_in(text)), len(text)]:
+            while start < end and speaks_of_licensing(text, start, end) and (match := self._from(text, start, end)):
+                found.append(match)
+                start = match[2]
+            start = max(start, end)
+        chosen: list[tuple] = []
+        for match in sorted(found, key=lambda x: -x[0]):
+            if all(match[2] <= other[1] or other[2] <= match[1] for other in chosen):
+                chosen.append(match)
+        return [notice | {"line": text.count("\n", 0, start) + 1} for _, start, _, notice in sorted(chosen, key=lambda x: x[1])]
+
+    def match(self, line: str) -> tuple[int, dict] | None:
+        """The notice in a sentence on one line and how many words it explains, if there is one."""
         if line not in self.known:
             if len(self.known) > 20_000:
                 self.known.clear()
-            self.known[line] = self._match(line)
+            best = self._best(line)
+            self.known[line] = best and (best[0], best[3])
         return self.known[line]
 
-    def _match(self, line: str) -> dict | None:
-        data = line.lower().encode("utf-8", "replace")
+    def _from(self, text: str, start: int, end: int) -> tuple[int, int, int, dict] | None:
+        """The best notice that begins in the sentence from ``start`` to ``end``, with its place."""
+        reach = end
+        for _, word in zip(range(self.longest + self.longest // 4), words_in.finditer(text, end)):
+            reach = word.end()
+        sentence = end - start
+        found = [self._best(text[start:end], sentence), self._best(text[start:reach], sentence)]
+        best = max(filter(None, found), key=lambda b: b[0], default=None)
+        if best is None:
+            return None
+        score, first, last, notice = best
+        return score, start + first, start + last, notice | {"text": text[start + first : start + last]}
+
+    def _best(self, block: str, sentence: int | None = None) -> tuple[int, int, int, dict] | None:
+        """The words explained less the differences, the notice's place in ``block``, and the notice.
+
+        With ``sentence``, the notice is a part of the block that begins in its first ``sentence`` characters.
+        """
+        data = block.lower().encode("utf-8", "replace")
         alone = len(self.plain.compress(data))
         ranked = sorted(((1 - len(c.compress(data)) / alone, i) for i, (_, _, c) in enumerate(self.templates)), key=lambda x: (-x[0], x[1]))
-        words = find_words(line.lower())
+        places = [(m.start(), m.end()) for m in words_in.finditer(block)]
+        words = [block[a:b].lower() for a, b in places]
+        known = set(words)
         best = None
         for reduction, i in ranked[:CONFIRMED]:
-            if reduction < self.least_reduction:
+            if sentence is None and reduction < self.least_reduction:
                 break
-            name, wording, _ = self.templates[i]
-            same = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()
+            name, wording, compressor = self.templates[i]
+            if self._differs([w for w in wording if w not in known], wording):
+                continue  # whatever the order of the words
+            same = [x for x in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if x.size]
+            if sentence is not None:
+                same = _together(same)
             held = {k for a, _, n in same for k in range(a, a + n)}
             missing = [w for k, w in enumerate(wording) if k not in held]
-            if len(missing) > self.most_different * len(wording) or any(re.search(r"\d", w) for w in missing):
+            if not held or self._differs(missing, wording):
                 continue
-            inside = [b for a, b, n in same if n] + [b + n for a, b, n in same if n]
             matched = {k for _, b, n in same for k in range(b, b + n)}
-            added = [words[k] for k in range(min(inside), max(inside)) if k not in matched]
-            differences = (len(missing) + len(added)) / len(wording)
-            if best is None or differences < best[0]:
-                best = differences, {"license": name, "reduction": reduction, "missing": missing, "added": added}
-        return best and best[1]
+            added = [words[k] for k in range(min(matched), max(matched)) if k not in matched]
+            first, last = places[min(matched)][0], places[max(matched)][1]
+            if sentence is not None:
+                own = block[first:last].lower().encode("utf-8", "replace")
+                reduction = 1 - len(compressor.compress(own)) / len(self.plain.compress(own))
+                if first >= sentence or reduction < self.least_reduction:
+                    continue
+            score = len(held) - len(missing) - len(added)
+            if best is None or score > best[0]:
+                best = score, first, last, {"license": name, "reduction": reduction, "missing": missing, "added": added}
+        return best
+
+    def _differs(self, missing: list[str], wording: list[str]) -> bool:
+        return len(missing) > self.most_different * len(wording) or any(re.search(r"\d", w) for w in missing)
+
+
+def _uncommented(line: str) -> str:
+    line = line.strip()
+    line = line[comment_mark(line).end() :]
+    for mark in ("*/", "-->", "*)"):
+        line = line.removesuffix(mark)
+    return line.rstrip("*# \t")
+
+
+def _together(same: list) -> list:
+    """Matching runs of words around the longest, without outer ones that are further off than they are long."""
+    if not same:
+        return []
+    low = high = max(range(len(same)), key=lambda k: same[k].size)
+    for k in range(low - 1, -1, -1):
+        if same[low].b - same[k].b - same[k].size <= same[k].size:
+            low = k
+    for k in range(high + 1, len(same)):
+        if same[k].b - same[high].b - same[high].size <= same[k].size:
+            high = k
+    return same[low : high + 1]
 
 
 def _scanned(text: str, templates: dict, least_reduction: float, most_different: float) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         matcher = LicenseMatcher(templates, least_reduction, most_different)
-        candidate = re.compile(SPEAKS_OF_LICENSING).search
         for batch in batches:
-            found = []
-            for content in text_of(batch, text).to_pylist():
-                own = []
-                if content and candidate(content):
-                    for number, line in enumerate(content.split("\n"), 1):
-                        for sentence in sentences(line) if candidate(line) else ():
-                            if candidate(sentence) and (notice := matcher.match(sentence.strip())):
-                                own.append({**notice, "line": number, "text": sentence.strip()})
-                found.append(own)
+            found = [matcher.notices(content) if content and speaks_of_licensing(content) else [] for content in text_of(batch, text).to_pylist()]
             kind = pa.struct([("license", pa.string()), ("line", pa.int32()), ("text", pa.string()), ("reduction", pa.float64()), ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string()))])
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.list_(kind))], ["row", "licenses"])
 

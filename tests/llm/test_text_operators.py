@@ -87,6 +87,36 @@ def test_license_notices_and_their_differences(spark):
     assert got[2] == got[4] == got[5] == got[6] == []
 
 
+def test_notices_wrapped_over_lines(spark):
+    header = """/* tool.c
+ * Copyright (c) 2020 Some Person
+ *
+ * {}
+ */
+int x = 1;"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice,
+ *    this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution.
+ * 3. Neither the name of the copyright holder nor the names of its
+ *    contributors may be used to endorse or promote products derived from
+ *    this software without specific prior written permission."""
+    gpl = """This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    texts = [*(header.format(text) for text in (mit, bsd, gpl)), "MIT License\n\nCopyright (c) 2020 Some Person"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: [(x.license, x.line) for x in r.licenses] for r in scan_licenses(docs).collect()}
+    assert got == {0: [("MIT", 4)], 1: [("BSD-3-Clause", 4)], 2: [("GPL-3.0", 4)], 3: [("MIT", 1)]}
+
+
 def test_marginals_equal_sums_over_all_labelings():
     rng = np.random.default_rng(0)
     for _ in range(40):
