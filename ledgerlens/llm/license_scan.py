@@ -24,29 +24,71 @@ from pyspark.sql import types as T
 from ledgerlens.llm.rows import unpacked
 from ledgerlens.llm.sequences import text_of
 
-#: Public notices by SPDX identifier, as projects print them.
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+_BSD_CLAUSES = (
+    " Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+_BSD_DISCLAIMER = ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.'
+_APACHE = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+_MIT = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
+
+def _gnu(license: str, version: str, work: str = "program") -> str:
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {license} as published by the Free Software Foundation, "
+        f"either version {version} of the License, or (at your option) any later version."
+    )
+
+
+def _named_gnu(license: str, version: str) -> str:
+    return f"This work is licensed under the GNU {license}, version {version}."
+
+
+#: Public notices by SPDX identifier, as projects print them: short lines, headers and whole texts.
+#: ``BSD`` is the opening that the licenses of this family share, where the clauses don't follow.
 TEMPLATES = {
+    "AGPL-3.0": (_named_gnu("Affero General Public License", "3"), _gnu("Affero General Public License", "3")),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        _APACHE,
+        _APACHE + " You may obtain a copy of the License at Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an"
+        ' "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.',
     ),
+    "BSD": (_BSD,),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", _BSD + _BSD_CLAUSES, _BSD + _BSD_CLAUSES + _BSD_DISCLAIMER),
     "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Released under the BSD 3-Clause License.", _BSD + _BSD_CLAUSES + _BSD_NAMES, _BSD + _BSD_CLAUSES + _BSD_NAMES + _BSD_DISCLAIMER,
     ),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0": (_named_gnu("General Public License", "2"), _gnu("General Public License", "2")),
+    "GPL-3.0": (_named_gnu("General Public License", "3"), _gnu("General Public License", "3")),
+    "ISC": (
+        "Released under the ISC License.",
+        _ISC,
+        _ISC + ", provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "LGPL-2.0": (_named_gnu("Library General Public License", "2"), _gnu("Library General Public License", "2", "library")),
+    "LGPL-2.1": (_named_gnu("Lesser General Public License", "2.1"), _gnu("Lesser General Public License", "2.1", "library")),
+    "LGPL-3.0": (_named_gnu("Lesser General Public License", "3"), _gnu("Lesser General Public License", "3", "library")),
     "MIT": (
         "Released under the MIT License.",
-        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
+        _MIT,
+        _MIT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the"
+        " Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "Unlicense": (
+        "Released under the Unlicense.",
+        _UNLICENSE,
+        _UNLICENSE + " Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,"
+        " for any purpose, commercial or non-commercial, and by any means.",
+    ),
 }
 #: Titles of license texts, which count only on lines of their own.
 TITLES = {
@@ -65,6 +107,11 @@ TITLES = {
     "The MIT License (MIT)": "MIT",
     "Mozilla Public License Version 2.0": "MPL-2.0",
 }
+#: Words that tell licenses apart. A notice that lacks its template's or adds another is of another license.
+NAMES = frozenset(
+    "affero agpl apache attribution-noncommercial attribution-noncommercial-noderivatives attribution-noncommercial-sharealike attribution-noderivatives attribution-sharealike"
+    " bsd by-nc by-nc-nd by-nc-sa by-nd by-sa gpl isc lesser lgpl mit mozilla mpl unlicense".split()
+)
 SPEAKS_OF_LICENSING = r"(?i)licen[sc]e|copyright|permission (?:is|to use)|redistribut|\bCC BY|SPDX|unencumbered"
 #: Templates that are compared word by word after ranking.
 CONFIRMED = 12
@@ -89,7 +136,8 @@ def scan_licenses(
     A notice may be one sentence or a whole text over many lines, also in a comment. It matches
     the template that explains most of its words if that saves at least ``least_reduction`` of
     its compressed size and at most ``most_different`` of the template's words are missing. A
-    template's numbers, such as a version, must all be there. ``missing`` and ``added`` list the exact differences in words; words around the
+    template's numbers, such as a version, must all be there, and no word may name another
+    license. ``missing`` and ``added`` list the exact differences in words; words around the
     notice aren't counted as added. ``line``, where the notice begins, counts from 1.
 
     A null or empty text has no notices. A column named ``licenses`` is replaced.
@@ -196,6 +244,9 @@ class LicenseMatcher:
                 continue
             matched = {k for _, b, n in same for k in range(b, b + n)}
             added = [words[k] for k in range(min(matched), max(matched)) if k not in matched]
+            # "MIT or Apache License" names two licenses, "Lesser General Public License" another one.
+            if not NAMES.isdisjoint(added) and {"or", "and"}.isdisjoint(added):
+                continue
             first, last = places[min(matched)][0], places[max(matched)][1]
             if sentence is not None:
                 own = block[first:last].lower().encode("utf-8", "replace")
@@ -208,7 +259,7 @@ class LicenseMatcher:
         return best
 
     def _differs(self, missing: list[str], wording: list[str]) -> bool:
-        return len(missing) > self.most_different * len(wording) or any(re.search(r"\d", w) for w in missing)
+        return len(missing) > self.most_different * len(wording) or any(w in NAMES or re.search(r"\d", w) for w in missing)
 
 
 def _uncommented(line: str) -> str:

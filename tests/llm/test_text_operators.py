@@ -3,6 +3,7 @@ a brute-force version or held-out labels, over rows that the tests make up."""
 
 import os
 import random
+import textwrap
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -14,7 +15,7 @@ from ledgerlens.llm import embedding_dedup
 from ledgerlens.llm.decontamination import find_benchmark_items
 from ledgerlens.llm.embedding_dedup import near_duplicate_vectors
 from ledgerlens.llm.language_id import identify_languages, marginals, train_language_model
-from ledgerlens.llm.license_scan import scan_licenses
+from ledgerlens.llm.license_scan import TEMPLATES, scan_licenses
 from ledgerlens.llm.piece_tokens import decode_ids, encode_texts
 from ledgerlens.llm.sharding import shard_by_size
 from ledgerlens.llm.url_templates import judge_urls
@@ -117,6 +118,33 @@ int x = 1;"""
     assert got == {0: [("MIT", 4)], 1: [("BSD-3-Clause", 4)], 2: [("GPL-3.0", 4)], 3: [("MIT", 1)]}
 
 
+def test_whole_texts_tell_licenses_apart(spark):
+    mit = TEMPLATES["MIT"][-1]
+    bsd2, bsd3 = TEMPLATES["BSD-2-Clause"][-1], TEMPLATES["BSD-3-Clause"][-1]
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+        "either version {} of the License, or (at your option) any later version."
+    )
+    wanted = {
+        "MIT": mit, "BSD-2-Clause": bsd2, "BSD-3-Clause": bsd3.replace("the copyright holder nor", "Some Company nor"), "ISC": TEMPLATES["ISC"][-1],
+        "Unlicense": TEMPLATES["Unlicense"][-1], "Apache-2.0": TEMPLATES["Apache-2.0"][-1],
+        "GPL-2.0": gnu.format("program", "General Public License", "2"), "GPL-3.0": gnu.format("program", "General Public License", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", "2.1"), "LGPL-3.0": gnu.format("program", "Lesser General Public License", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", "3"),
+    }
+    texts, want = [], []
+    for name, text in wanted.items():
+        for mark, width in (("", 70), (" * ", 60), ("# ", 75), ("// ", 10_000)):
+            lines = [mark + line for line in textwrap.wrap(text, width)]
+            texts.append("\n".join(["int x = 1;", mark + "Copyright (c) 2020 Some Person", mark.rstrip(), *lines, mark.rstrip(), "", "The rest of the file is here.", "int y = 2;"]))
+            want.append([(name, 4)])
+    texts += [f"MIT License\n\nCopyright (c) 2020 Some Person\n\n{textwrap.fill(mit, 78)}", "    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\nEveryone", "We like the MIT License a lot", "Released under the Foo License."]
+    want += [[("MIT", 1), ("MIT", 5)], [("GPL-3.0", 1)], [], []]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: [(x.license, x.line) for x in r.licenses] for r in scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_marginals_equal_sums_over_all_labelings():
     rng = np.random.default_rng(0)
     for _ in range(40):
