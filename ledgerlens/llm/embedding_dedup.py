@@ -5,8 +5,9 @@ sample. The two nearest codewords name a vector's cell in the product grid, whic
 than one codebook of that size could be. To find a vector's partners, cells are visited from
 the nearest on: the two lists of codewords are walked together, always taking the pair with the
 smallest sum of distances (the multi-sequence order), until the cells visited hold the target
-share of all partners. How far that is, is measured on the sample, where all pairs are known.
-Candidates are then verified by their cosine in double precision.
+share of all partners. How far that is, is measured with a bounded number of vectors against all
+others, since a sample of a large table holds few pairs. Candidates are then verified by their
+cosine in double precision.
 
 Pairs never leave the task that compares them. Each visit returns the number of partners found,
 and a block returns no more links than connect its members.
@@ -27,6 +28,8 @@ from ledgerlens.sources.storage import materialize
 
 #: Vectors that codebooks and visiting order are fitted on, at most.
 SAMPLE = 20_000
+#: Vectors whose partners are all looked up to measure how many cells to visit, at most.
+QUERIES = 4000
 #: Codewords for each half.
 CODEWORDS = 32
 #: Members and visitors of a cell that meet in one task.
@@ -45,7 +48,7 @@ def near_duplicate_vectors(
     """``id_col, n_links, component_id, kept`` for every row.
 
     Vectors are linked if their cosine is at least ``least_cosine``. ``n_links`` counts the
-    others linked directly, ``component_id`` is the smallest id that links reach, and the row
+    others linked directly, so that a link found from one end counts for both, ``component_id`` is the smallest id that links reach, and the row
     of that id is ``kept``. No link below the threshold is ever made; of those above it, at
     least ``target_recall`` are expected to be found.
 
@@ -63,14 +66,15 @@ def near_duplicate_vectors(
     # Equal vectors have the same partners, so one of them stands for all.
     distinct = usable.where(F.size("vector") == size["size"]).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct_vectors")
-    grid = Grid.fitted(_sample(distinct), least_cosine, target_recall, codewords)
+    grid = Grid.fitted(_sample(distinct, SAMPLE, 1)[1], codewords)
+    grid = grid.visiting(_visits_needed(distinct, grid, least_cosine, target_recall))
     shared = vectors.sparkSession.sparkContext.broadcast(grid)
 
     # Every vector is a member of one cell and visits several. A full cell is cut into blocks of
     # members and turns of visitors, and each turn meets each block in a task of its own.
     element = distinct.schema["vector"].dataType.simpleString()
     placed = materialize(distinct.mapInArrow(_placed(shared), f"id long, copies long, vector {element}, home int, visits array<int>"), "vector_cells")
-    visits = placed.select("id", "copies", "vector", F.explode("visits").alias("home"))
+    visits = placed.select("id", "copies", "vector", F.array("home").alias("cells"), F.explode("visits").alias("home"))
     cells = (
         placed.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         .join(visits.groupBy("home").agg(F.ceil(F.count("*") / TURN).alias("turns")), "home")
@@ -78,9 +82,9 @@ def near_duplicate_vectors(
 
     def dealt(side: DataFrame, own: str, parts: str, other: str, others: str) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1))
-        return side.join(cells, "home").select("id", "copies", "vector", "home", F.pmod(F.xxhash64("id"), parts).alias(own), every.alias(other))
+        return side.join(cells, "home").select("id", "copies", "vector", "cells", "home", F.pmod(F.xxhash64("id"), parts).alias(own), every.alias(other))
 
-    members = dealt(placed, "block", "blocks", "turn", "turns").withColumn("member", F.lit(True))
+    members = dealt(placed.withColumnRenamed("visits", "cells"), "block", "blocks", "turn", "turns").withColumn("member", F.lit(True))
     visitors = dealt(visits, "turn", "turns", "block", "blocks").withColumn("member", F.lit(False))
     found = materialize(
         members.unionByName(visitors).groupBy("home", "block", "turn").applyInArrow(_compared(least_cosine), "id long, links long, other long"),
@@ -105,12 +109,62 @@ def _named(rows: DataFrame, classes: DataFrame | None, id_col: str) -> DataFrame
     )
 
 
-def _sample(distinct: DataFrame) -> np.ndarray:
-    """Up to ``SAMPLE`` vectors, chosen by a hash of their ids."""
-    share = 0.9 * SAMPLE / distinct.count()
-    drawn = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select("vector").limit(SAMPLE).toArrow()
+def _sample(distinct: DataFrame, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and directions of up to ``most`` vectors, chosen by a hash of their ids."""
+    share = 0.9 * most / distinct.count()
+    drawn = distinct.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000_000)) < share * 1_000_000_000).select("id", "vector").limit(most).toArrow()
     vectors = _matrix(drawn.column("vector").combine_chunks())
-    return _normal(vectors) if len(vectors) else np.zeros((0, 2))
+    return drawn.column("id").to_numpy(), _normal(vectors) if len(vectors) else np.zeros((0, 2))
+
+
+def _visits_needed(distinct: DataFrame, grid: Grid, least_cosine: float, target: float) -> int:
+    """How many cells each vector must visit so that the target share of links is found from either end."""
+    if grid.cells == 1:
+        return 1
+    # Drawn apart from the codebooks' sample, whose vectors lie nearer to the codewords than others.
+    ids, queries = _sample(distinct, QUERIES, 2)
+    if not len(ids):
+        return grid.cells
+    shared = distinct.sparkSession.sparkContext.broadcast((grid, ids, queries))
+    measured = distinct.select("id", "vector").mapInArrow(_partner_ranks(shared, least_cosine), "rank int, pairs long")
+    ranks = np.zeros(grid.cells)
+    for row in measured.groupBy("rank").agg(F.sum("pairs").alias("pairs")).collect():
+        ranks[row["rank"]] = row["pairs"]
+    # Too few pairs to show a miss are filled up with partners just at the threshold, the hardest to find.
+    lacking = 1 / max(1 - target, 1e-6) - ranks.sum()
+    if lacking > 0:
+        aside = np.random.default_rng(9).normal(size=queries.shape)
+        aside = _normal(aside - (aside * queries).sum(1, keepdims=True) * queries)
+        partners = least_cosine * queries + np.sqrt(max(0, 1 - least_cosine**2)) * aside
+        each = np.arange(len(queries))
+        made = np.minimum(grid.ranks(queries)[each, grid.homes(partners)], grid.ranks(partners)[each, grid.homes(queries)])
+        ranks += lacking * np.bincount(made, minlength=grid.cells) / len(queries)
+    found = np.cumsum(ranks) / ranks.sum()
+    # At least the nearest few, for kinds of pairs that the queries lack.
+    return min(grid.cells, max(4, int(np.searchsorted(found, target)) + 1))
+
+
+def _partner_ranks(shared, least_cosine: float) -> Callable[[Batches], Batches]:
+    """For all partners of the queries, how many cells must be visited before the two meet."""
+
+    def run(batches: Batches) -> Batches:
+        grid, ids, queries = shared.value
+        ranks, homes = grid.ranks(queries), grid.homes(queries)
+        total = np.zeros(grid.cells, np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                x = _normal(_matrix(part.column("vector")))
+                linked = (x @ queries.T >= least_cosine) & (part.column("id").to_numpy()[:, None] != ids)
+                some = linked.any(1)
+                if some.any():
+                    x = x[some]
+                    a, b = np.nonzero(linked[some])
+                    total += np.bincount(np.minimum(ranks[b, grid.homes(x)[a]], grid.ranks(x)[a, homes[b]]), minlength=grid.cells)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], ["rank", "pairs"])
+
+    return run
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
@@ -149,25 +203,30 @@ class Grid:
         self.i, self.j = i[front], j[front]
 
     @classmethod
-    def fitted(cls, sample: np.ndarray, least_cosine: float, target: float, size: int) -> Grid:
+    def fitted(cls, sample: np.ndarray, size: int) -> Grid:
+        """A grid whose vectors visit all cells."""
         half = max(1, sample.shape[1] // 2)
         if len(sample) < 2 or sample.shape[1] < 2:
             return cls(np.zeros((1, half)), np.zeros((1, sample.shape[1] - half)), 1)
-        grid = cls(_codebook(sample[:, :half], size), _codebook(sample[:, half:], size), size * size)
-        home = grid.order(sample, 1)[:, 0]
-        cells = size * size
-        ranks = np.zeros(cells + 1, np.int64)
-        for at in range(0, min(len(sample), 4000), 500):
-            part = sample[at : at + 500]
-            order = grid.order(part, len(grid.left) * len(grid.right))
-            place = np.empty((len(part), len(grid.left) * len(grid.right)), np.int64)
-            np.put_along_axis(place, order, np.arange(order.shape[1])[None, :], axis=1)
-            a, b = np.nonzero(part @ sample.T >= least_cosine)
-            apart = a + at != b
-            ranks += np.bincount(place[a[apart], home[b[apart]]], minlength=cells + 1)
-        share = np.cumsum(ranks) / max(1, ranks.sum())
-        # At least the nearest few, for kinds of pairs that the sample lacks.
-        return cls(grid.left, grid.right, max(4, int(np.searchsorted(share, target)) + 1) if ranks.sum() else 8)
+        left, right = _codebook(sample[:, :half], size), _codebook(sample[:, half:], size)
+        return cls(left, right, len(left) * len(right))
+
+    def visiting(self, visits: int) -> Grid:
+        return Grid(self.left, self.right, visits)
+
+    @property
+    def cells(self) -> int:
+        return len(self.left) * len(self.right)
+
+    def homes(self, x: np.ndarray) -> np.ndarray:
+        return self.order(x, 1)[:, 0]
+
+    def ranks(self, x: np.ndarray) -> np.ndarray:
+        """Each cell's place in each vector's order, for a grid whose vectors visit all cells."""
+        out = np.empty((len(x), self.cells), np.int32)
+        for at in range(0, len(x), 500):
+            np.put_along_axis(out[at : at + 500], self.order(x[at : at + 500], self.cells), np.arange(self.cells, dtype=np.int32)[None, :], axis=1)
+        return out
 
     def order(self, x: np.ndarray, visits: int) -> np.ndarray:
         """Each vector's first cells in the multi-sequence order, the nearest first."""
@@ -197,14 +256,25 @@ def _placed(grid) -> Callable[[Batches], Batches]:
 
 
 def _compared(least_cosine: float) -> Callable[[pa.Table], pa.Table]:
-    """The number of vectors that each visitor is linked with here, and links that connect them."""
+    """The number of links of each vector that are found here, and links that connect them.
+
+    A visitor counts the members that it is linked with. A member counts the visitor too, unless it
+    visits the visitor's home and counts it there. So each link counts once for each end.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         x = _normal(_matrix(table.column("vector").combine_chunks()))
         member = table.column("member").to_numpy()
         base, base_ids, base_copies = x[member], ids[member], copies[member]
-        visitors, visitor_ids = x[~member], ids[~member]
+        visitors, visitor_ids, visitor_copies = x[~member], ids[~member], copies[~member]
+        cells = table.column("cells").combine_chunks()
+        visited = _matrix(cells.filter(pa.array(member))).astype(np.int64)
+        homes = _matrix(cells.filter(pa.array(~member))).astype(np.int64)[:, 0] if len(visitors) else np.zeros(0, np.int64)
+        unvisited = np.ones((max(visited.max(initial=0), homes.max(initial=0)) + 1, len(base)), bool)
+        if len(base):
+            unvisited[visited, np.arange(len(base))[:, None]] = False
+        back = np.zeros(len(base), np.int64)
         none = np.zeros(0, np.int64)
         counted, links, a, b = [none], [none], [none], [none]
         for at in range(0, len(visitors), 512):
@@ -213,10 +283,15 @@ def _compared(least_cosine: float) -> Callable[[pa.Table], pa.Table]:
             counts = linked @ base_copies
             counted.append(own[counts > 0])
             links.append(counts[counts > 0])
+            one_sided = linked & unvisited[homes[at : at + 512]]
+            if one_sided.any():
+                back += visitor_copies[at : at + 512] @ one_sided
             left, right = np.nonzero(linked)
             ends = spanning_links(own[left], base_ids[right])
             a.append(ends[0])
             b.append(ends[1])
+        counted.append(base_ids[back > 0])
+        links.append(back[back > 0])
         a, b = spanning_links(np.concatenate(a), np.concatenate(b))
         counted, links = np.concatenate(counted), np.concatenate(links)
         kind = np.arange(len(counted) + len(a)) < len(counted)

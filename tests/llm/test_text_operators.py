@@ -242,3 +242,18 @@ def test_vector_links_match_brute_force(spark, monkeypatch, block, turn):
     assert sum(got[i].n_links for i in range(len(x))) >= 0.98 * want.sum() > 0
     assert all(got[i].kept == (got[i].component_id == i) for i in range(len(x)))
     assert all(linked[i].any() and got[i].component_id <= i for i in range(len(x)))
+
+
+def test_rare_pairs_are_found_and_count_for_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", 300)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(4000, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(1, keepdims=True) * base
+    x = np.concatenate([base, 0.951 * base + np.sqrt(1 - 0.951**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)])
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in near_duplicate_vectors(rows).collect()}
+    first, second = np.array([links[i] for i in range(4000)]), np.array([links[i + 4000] for i in range(4000)])
+    assert (first == second).all() and first.max() == 1
+    assert first.mean() >= 0.995
