@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before kept, is written as Parquet, and can be run
 again from there. All but the last return documents with their original columns:
 
-1. ``languages`` drops texts in no known language and fills in missing language labels.
+1. ``languages`` drops texts without a letter and fills in missing language labels.
 2. ``near_copies`` keeps one document, the one with the smallest id, of each group of near copies.
 3. ``repeated_strings`` cuts out strings of 400 bytes that occur more than once.
 4. ``benchmark_leaks`` drops documents that hold benchmark items.
@@ -26,7 +26,7 @@ from ledgerlens.sources.storage import materialize
 
 
 def languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; null texts and texts without a letter go."""
+    """Documents with their language; null texts and texts without a letter go. Others get the likeliest learned language."""
     judged = identify_languages(docs, train_language_model(docs)).where(F.col("lang_pred") != UNKNOWN)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
