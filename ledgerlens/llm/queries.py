@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_benchmark_items
 from ledgerlens.llm.embedding_dedup import near_duplicate_vectors
+from ledgerlens.llm.filter_audit import audit_filters
 from ledgerlens.llm.language_id import identify_languages, train_language_model
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.piece_tokens import encode_texts
 from ledgerlens.llm.sharding import shard_by_size
 from ledgerlens.llm.simhash_dedup import near_duplicate_groups
+from ledgerlens.llm.source_divergence import audit_sources
 from ledgerlens.llm.substring_dedup import remove_earlier_passages
 from ledgerlens.llm.suffix_dedup import remove_repeated_strings
 from ledgerlens.llm.url_templates import judge_urls
+from ledgerlens.llm.word_tokens import encode_words
 
 URL_RULES = {
     "com/": "allow",
@@ -42,6 +45,12 @@ def piece_model() -> bytes:
         return f.read()
 
 
+def word_tokenizer() -> str:
+    """The lower-case word tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words that occurred before."""
     out = remove_earlier_passages(_table(spark, data_dir, "documents", "doc_id", "text"))
@@ -107,3 +116,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near copies and the group that it belongs to."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes, by language and for all orders of the filters."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    return audit_filters(docs, _table(spark, data_dir, "labels", "doc_id", "quality", "toxic"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return audit_sources(_table(spark, data_dir, "documents", "doc_id", "text", "lang", "source"))
+
+
+def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ids by the lower-case word tokenizer and the text decoded from them, as digests."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return encode_words(docs, word_tokenizer(), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
