@@ -1,11 +1,10 @@
-"""Incremental jobs: tables kept current by merging newly arrived movements.
-
-Each job remembers in its table's commit log the latest load time it has absorbed.
-A run reads only rows loaded after that (a pushed-down filter on the arrival
-column, which prunes whole row groups of a feed written in arrival order), folds
-them into the few partitions they touch, and commits them together with the UTC
-days they arrived on. A run that stopped before its commit changed nothing, so the
-next one starts from the last committed state (see ``PartitionedMergeTable``).
+"""Incremental jobs: tables kept current by adding newly arrived movements.
+
+A run reads only rows loaded after the latest load time that its table has absorbed (a pushed-down
+filter on the arrival column, which prunes whole row groups of a feed written in arrival order).
+It aggregates them and adds them as one more batch, so it never touches what is stored. The
+load time is stored in the batch itself, so both appear together, and a run that stopped before
+that changed nothing (see ``BatchTable``).
 """
 
 from __future__ import annotations
@@ -18,10 +17,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import CLASS_COLUMNS, class_amount, money, utc_date
 from ledgerlens.operators.chart import chart_of_accounts
 from ledgerlens.operators.series import daily_net_changes
-from ledgerlens.sources.merge_table import PartitionedMergeTable, summed
+from ledgerlens.sources.batch_table import BatchTable
 from ledgerlens.sources.tables import Ledger
 
-BALANCE_BUCKETS = 64
+DAILY_COLUMNS = "account_id bigint, entry_date date, amount decimal(22,2), rows bigint"
 
 
 def load_day() -> F.Column:
@@ -34,80 +33,51 @@ def month_key(d: str | F.Column) -> F.Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def _absorb(
-    table: PartitionedMergeTable,
-    movements: DataFrame,
-    to_batch: Callable[[DataFrame], DataFrame],
-    rebuild: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Merge all rows loaded since the table's last commit, as one batch.
+def _absorb(table: BatchTable, movements: DataFrame, to_batch: Callable[[DataFrame], DataFrame]) -> None:
+    """Add all rows loaded since the table's last batch as the next one.
 
-    The commit records the UTC load days in the batch and the latest load time, to
-    the microsecond: rows that arrive later on a day that was merged are new, too.
+    Load times count to the microsecond: rows that arrive later on a day that was absorbed are
+    new, too.
     """
-    last = table.commit_info()
-    rows = movements if last is None else movements.where(F.col("loaded_at") > _at_micros(last["high_water"]))
-    days = rows.groupBy(load_day().alias("day")).agg(F.max(F.unix_micros("loaded_at")).alias("latest")).orderBy("day").collect()
-    if not days:
-        return
-    high = max(r["latest"] for r in days)
-    batch = to_batch(rows.where(F.col("loaded_at") <= _at_micros(high)))
-    number = 1 if last is None else last["batch"] + 1
-    table.merge(batch, number, rebuild, high_water=high, days=[str(r["day"]) for r in days])
-
+    number, until = table.last()
+    rows = movements if until is None else movements.where(F.col("loaded_at") > _at_micros(until))
+    latest = rows.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    if latest is not None:
+        table.write(to_batch(rows.where(F.col("loaded_at") <= _at_micros(latest))), number + 1, latest)
 
-def merge_daily_net_changes(spark: SparkSession, movements: DataFrame, path: str) -> DataFrame:
-    """Merge every row that has arrived since the last run into the compacted
-    (account, entry date) table.
 
-    The table is partitioned by entry month, so a run rewrites only the months its
-    rows are dated in; late rows reopen their old months.
-    """
-    table = PartitionedMergeTable(spark, path, "entry_month")
-    rebuild = summed(["entry_month", "account_id", "entry_date"], ["amount", "rows"])
-    _absorb(table, movements, lambda rows: daily_net_changes(rows).withColumn("entry_month", month_key("entry_date")), rebuild)
-    return daily_table(table)
+def _at_micros(micros: int) -> F.Column:
+    """A timestamp literal from microseconds since the epoch (folds to a constant,
+    so the comparison is pushed into the scan)."""
+    return F.timestamp_micros(F.lit(micros))
 
 
-def daily_table(table: PartitionedMergeTable) -> DataFrame:
-    out = table.read()
-    if out is None:
-        return _empty_daily(table.spark)
-    return out.select("account_id", "entry_date", money("amount").alias("amount"), F.col("rows").cast("bigint"))
+def daily_table(spark: SparkSession, path: str) -> BatchTable:
+    """Net changes by account and entry date."""
+    return BatchTable(spark, path, DAILY_COLUMNS, ["account_id", "entry_date"])
 
 
-def _empty_daily(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "account_id bigint, entry_date date, amount decimal(22,2), rows bigint")
+def merge_daily_net_changes(spark: SparkSession, movements: DataFrame, path: str) -> DataFrame:
+    """Merge every row that has arrived since the last run into the compacted
+    (account, entry date) table."""
+    table = daily_table(spark, path)
+    _absorb(table, movements, daily_net_changes)
+    return table.read()
 
 
 def upsert_account_balances(spark: SparkSession, movements: DataFrame, accounts: DataFrame, path: str) -> DataFrame:
     """Merge every row that has arrived since the last run into the per-account
-    balance table.
-
-    The table is bucketed by a hash of the account id, so a run rewrites only the
-    buckets of the accounts it moved.
-    """
-    table = PartitionedMergeTable(spark, path, "bucket")
-    known = accounts.select("account_id")
+    balance table."""
+    table = BatchTable(spark, path, "account_id bigint, balance decimal(22,2), rows bigint, last_loaded_at timestamp", ["account_id"])
 
     def to_batch(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(F.col("account_id").isNotNull())
-            .groupBy("account_id")
-            .agg(
-                money(F.sum("amount")).alias("balance"),
-                F.count(F.lit(1)).alias("rows"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            )
-            .join(known, "account_id", "left_semi")
-            .withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(BALANCE_BUCKETS)).cast("int"))
+        per_account = rows.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+            F.sum("amount").alias("balance"), F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at")
         )
+        return per_account.join(accounts.select("account_id"), "account_id", "left_semi")
 
-    _absorb(table, movements, to_batch, summed(["bucket", "account_id"], ["balance", "rows"], ["last_loaded_at"]))
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "account_id bigint, balance decimal(22,2), rows bigint, last_loaded_at timestamp")
-    return out.select("account_id", money("balance").alias("balance"), F.col("rows").cast("bigint"), "last_loaded_at")
+    _absorb(table, movements, to_batch)
+    return table.read()
 
 
 CLASS_NAMES = [name for name, _ in CLASS_COLUMNS]
@@ -123,48 +93,26 @@ def _monthly_class_changes(ledger: Ledger, rows: DataFrame) -> DataFrame:
     chart = chart_of_accounts(ledger.accounts, ledger.types, ledger.classes).where(F.col("company_id").isNotNull())
     joined = chart.select("account_id", "company_id", "class_id").join(per, "account_id", "inner")
     return joined.groupBy("company_id", "month_end").agg(
-        *[F.coalesce(F.sum(class_amount("class_id", "balance", key)), F.lit(0)).alias(f"chg_{n}") for n, key in CLASS_COLUMNS]
+        *[F.coalesce(F.sum(class_amount("class_id", "balance", key)), F.lit(0)).alias(n) for n, key in CLASS_COLUMNS]
     )
 
 
-def _rebuild_month_ends(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """New month-end series of the touched companies: stored monthly changes plus
-    the batch's, over a dense run of months, with running totals."""
-    chg = [f"chg_{n}" for n in CLASS_NAMES]
-    both = stored.select("company_id", "month_end", *chg).unionByName(fresh.select("company_id", "month_end", *chg))
-    monthly = both.groupBy("company_id", "month_end").agg(*[F.sum(c).alias(c) for c in chg])
+def incremental_month_end_refresh(spark: SparkSession, ledger: Ledger, path: str) -> DataFrame:
+    """Bring the month-end class totals up to date with the rows loaded since the last run.
+
+    Stored are the changes of the company-months that rows arrived for. The totals are running
+    sums over a company's months, so a late row moves its own month end and all later ones.
+    """
+    columns = ", ".join(["company_id int", "month_end date", *(f"{n} decimal(38,2)" for n in CLASS_NAMES)])
+    table = BatchTable(spark, path, columns, ["company_id", "month_end"])
+    _absorb(table, ledger.movements, lambda rows: _monthly_class_changes(ledger, rows))
+    monthly = table.read()
     bounds = monthly.groupBy("company_id").agg(F.min("month_end").alias("_a"), F.max("month_end").alias("_b"))
     grid = bounds.select(
         "company_id",
         F.explode(F.sequence(F.trunc("_a", "month"), F.trunc("_b", "month"), F.expr("interval 1 month"))).alias("_m"),
     ).select("company_id", F.last_day("_m").alias("month_end"))
-    dense = grid.join(monthly, ["company_id", "month_end"], "left")
     w = Window.partitionBy("company_id").orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return dense.select(
-        "company_id",
-        "month_end",
-        *[money(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in chg],
-        *[money(F.sum(F.coalesce(F.col(f"chg_{n}"), F.lit(0))).over(w)).alias(n) for n in CLASS_NAMES],
+    return grid.join(monthly, ["company_id", "month_end"], "left").select(
+        "company_id", "month_end", *[money(F.sum(F.coalesce(F.col(n), F.lit(0))).over(w)).alias(n) for n in CLASS_NAMES]
     )
-
-
-def _at_micros(micros: int) -> F.Column:
-    """A timestamp literal from microseconds since the epoch (folds to a constant,
-    so the comparison is pushed into the scan)."""
-    return F.timestamp_micros(F.lit(micros))
-
-
-def incremental_month_end_refresh(spark: SparkSession, ledger: Ledger, path: str) -> DataFrame:
-    """Bring the month-end class totals table up to date with the rows loaded since
-    the last run, rewriting only the companies those rows touch."""
-    table = PartitionedMergeTable(spark, path, "company_id")
-    _absorb(table, ledger.movements, lambda rows: _monthly_class_changes(ledger, rows), _rebuild_month_ends)
-    return month_end_table(table)
-
-
-def month_end_table(table: PartitionedMergeTable) -> DataFrame:
-    out = table.read()
-    if out is None:
-        cols = ", ".join(f"{n} decimal(22,2)" for n in CLASS_NAMES)
-        return table.spark.createDataFrame([], f"company_id int, month_end date, {cols}")
-    return out.select(F.col("company_id").cast("int"), "month_end", *CLASS_NAMES)

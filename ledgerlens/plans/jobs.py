@@ -10,7 +10,7 @@ tables; the test suite runs both and compares them.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +21,21 @@ from ledgerlens.operators import (
     audit,
     balances,
     behaviour,
+    bursts,
     chart,
     consolidation,
     fiscal,
     forecast,
+    level_shifts,
+    offsetting,
     quality,
     requests,
     scope,
     series,
+    settlement,
     totals,
     type_prediction,
+    validity,
 )
 from ledgerlens.operators.statement import DISPLAY_COLUMNS, LINE_COLUMNS
 from ledgerlens.plans import batch, fiscal_statements, incremental, loading, report, restatement
@@ -53,6 +58,14 @@ CLOSE_AT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 AUDIT_SAMPLE_SIZE = 100
 AUDIT_SEED = 7
 
+# Reconciliation: how far apart matching movements may lie, and how many items a payment settles.
+OFFSETTING_DAYS = 5
+SETTLEMENT_DAYS, SETTLEMENT_ITEMS = 90, 3
+# Months in which lasting changes of level are looked for.
+LEVELS_FROM, LEVELS_TO = date(2019, 1, 1), date(2024, 12, 1)
+# The silence that ends a burst of arrivals.
+BURST_GAP = timedelta(hours=2)
+
 _D = f"DATE '{REPORT_AS_OF.isoformat()}'"
 
 # Accounts whose type and class exist, with both attached.
@@ -1100,7 +1113,7 @@ def streaming_daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame
     stream = feeds.movement_stream(spark, f"{data_dir}/daily_movements.parquet")
     table, query = feeds.daily_net_changes_stream(spark, stream, f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return incremental.daily_table(table)
+    return table.read()
 
 
 STREAMING_DAILY_NET_CHANGES_SQL = DAILY_NET_CHANGES_SQL
@@ -1112,7 +1125,7 @@ def streaming_daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame
     accounts = read_table(spark, data_dir, "ledger_accounts")
     table, query = feeds.daily_load_volume_stream(spark, stream, accounts, f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return feeds.rows_or_none(table, "company_id int, load_day date, rows bigint, amount decimal(22,2)")
+    return table.read()
 
 
 STREAMING_DAILY_LOAD_VOLUME_SQL = """
@@ -1127,7 +1140,7 @@ def streaming_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = feeds.movement_stream(spark, f"{data_dir}/daily_movements.parquet")
     table, query = feeds.class_totals_stream(spark, stream, _ledger(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return feeds.rows_or_none(table, ", ".join(["company_id int", *(f"{n} decimal(22,2)" for n in incremental.CLASS_NAMES)]))
+    return table.read()
 
 
 STREAMING_CLASS_TOTALS_SQL = "WITH " + CHART_CTE + f"""
@@ -1136,6 +1149,81 @@ FROM daily_movements m JOIN (SELECT account_id, company_id, class_id FROM chart)
 WHERE c.company_id IS NOT NULL GROUP BY c.company_id"""
 
 
+# ---------------------------------------------------------------- reconciliation and history
+
+
+def match_offsetting_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offsetting.match_offsetting_movements(_ledger(spark, data_dir), OFFSETTING_DAYS)
+
+
+def settled_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    activities = read_table(spark, data_dir, "cash_flow_types")
+    return settlement.settled_item_sets(_ledger(spark, data_dir), activities, SETTLEMENT_DAYS, SETTLEMENT_ITEMS)
+
+
+def account_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_shifts.account_level_shifts(_ledger(spark, data_dir), LEVELS_FROM, LEVELS_TO)
+
+
+def figure_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validity.figure_validity_periods(_ledger(spark, data_dir))
+
+
+# The figures of every month end on every day on which something arrived, then only where they change.
+FIGURE_VALIDITY_PERIODS_SQL = "WITH " + CHART_CTE + """,
+arrived AS (
+  SELECT c.company_id, last_day(m.entry_date) AS month_end, CAST(timezone('UTC', m.loaded_at) AS DATE) AS day, c.class_id,
+         sum(coalesce(m.amount, 0)) AS amount
+  FROM daily_movements m JOIN chart c ON m.account_id = c.account_id
+  WHERE m.entry_date IS NOT NULL AND c.company_id IS NOT NULL GROUP BY ALL),
+months AS (
+  SELECT company_id, last_day(CAST(unnest(generate_series(date_trunc('month', min(month_end)), max(month_end), INTERVAL 1 MONTH)) AS DATE)) AS month_end
+  FROM arrived GROUP BY company_id),
+days AS (
+  SELECT DISTINCT x.company_id, x.month_end, greatest(a.day, x.month_end + 1) AS day
+  FROM months x JOIN arrived a ON a.company_id = x.company_id
+  UNION SELECT company_id, month_end, month_end + 1 FROM months),
+changes AS (
+  SELECT x.company_id, x.month_end, greatest(a.day, x.month_end + 1) AS day,
+    sum(CASE WHEN class_id = 3 THEN amount ELSE 0 END) AS asset, sum(CASE WHEN class_id = 4 THEN amount ELSE 0 END) AS liability,
+    sum(CASE WHEN class_id = 6 THEN amount ELSE 0 END) AS equity,
+    sum(CASE WHEN class_id = 1 THEN amount WHEN class_id IN (2, 5) THEN -amount ELSE 0 END) AS net_result
+  FROM months x JOIN arrived a ON a.company_id = x.company_id AND a.month_end <= x.month_end GROUP BY ALL),
+figures AS (
+  SELECT company_id, month_end, day, coalesce(sum(asset) OVER w, 0) AS asset, coalesce(sum(liability) OVER w, 0) AS liability,
+         coalesce(sum(equity) OVER w, 0) AS equity, coalesce(sum(net_result) OVER w, 0) AS net_result
+  FROM days LEFT JOIN changes USING (company_id, month_end, day) WINDOW w AS (PARTITION BY company_id, month_end ORDER BY day)),
+news AS (
+  SELECT *, row(asset, liability, equity, net_result) AS own, lag(row(asset, liability, equity, net_result)) OVER (PARTITION BY company_id, month_end ORDER BY day) AS before
+  FROM figures)
+SELECT company_id, month_end, day AS valid_from, lead(day) OVER (PARTITION BY company_id, month_end ORDER BY day) - 1 AS valid_to,
+  CAST(asset AS DECIMAL(22,2)) AS asset, CAST(liability AS DECIMAL(22,2)) AS liability, CAST(equity AS DECIMAL(22,2)) AS equity, CAST(net_result AS DECIMAL(22,2)) AS net_result
+FROM news WHERE before IS NULL OR own <> before"""
+
+
+def posting_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes the finished bursts to a table."""
+    run = new_run_dir(spark, "posting_bursts")
+    stream = feeds.movement_stream(spark, f"{data_dir}/daily_movements.parquet")
+    accounts = read_table(spark, data_dir, "ledger_accounts")
+    parts, query = feeds.posting_bursts_stream(spark, stream, accounts, BURST_GAP, f"{run}/parts", f"{run}/checkpoint")
+    query.awaitTermination()
+    return bursts.write_bursts(parts.rows(), BURST_GAP, f"{run}/bursts")
+
+
+POSTING_BURSTS_SQL = f"""
+WITH arrived AS (
+  SELECT a.company_id, m.loaded_at, m.amount,
+    m.loaded_at - lag(m.loaded_at) OVER (PARTITION BY a.company_id ORDER BY m.loaded_at) AS silence
+  FROM daily_movements m LEFT JOIN ledger_accounts a ON m.account_id = a.account_id),
+numbered AS (
+  SELECT *, sum(CASE WHEN silence < INTERVAL '{BURST_GAP.total_seconds()} seconds' THEN 0 ELSE 1 END)
+    OVER (PARTITION BY company_id ORDER BY loaded_at) AS burst
+  FROM arrived)
+SELECT company_id, min(loaded_at) AS first_at, max(loaded_at) AS last_at, count(*) AS rows, CAST(sum(amount) AS DECIMAL(22,2)) AS amount
+FROM numbered GROUP BY company_id, burst"""
+
+
 # ---------------------------------------------------------------- models
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.series import daily_net_changes, month_end_class_totals
 from ledgerlens.operators.totals import class_totals_by_company
 from ledgerlens.plans import jobs
-from ledgerlens.plans.incremental import incremental_month_end_refresh, merge_daily_net_changes, upsert_account_balances
-from ledgerlens.sources.merge_table import PartitionedMergeTable
+from ledgerlens.plans.incremental import daily_table, incremental_month_end_refresh, merge_daily_net_changes, upsert_account_balances
 from ledgerlens.sources.tables import Ledger, read_ledger
 from ledgerlens.streaming.feeds import class_totals_stream, daily_net_changes_stream, movement_stream
 
@@ -30,25 +29,22 @@ def test_merge_daily_net_changes_equals_batch_and_repeats_are_noops(spark, sf_sm
     early = _until(ledger.movements, 2022, 1, 1)
     for movements in (early, early, ledger.movements, ledger.movements):
         assert _bag(merge_daily_net_changes(spark, movements, path)) == _bag(daily_net_changes(movements))
-    assert PartitionedMergeTable(spark, path, "entry_month").last_batch() == 2
+    assert daily_table(spark, path).last()[0] == 2
 
 
-@pytest.mark.parametrize("stop_at", ["/arrived/", "/data/", "/_commits/"])
-def test_a_stopped_merge_resumes_with_more_days_pending(spark, sf_small, tmp_path, monkeypatch, stop_at):
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_stopped_merge_resumes_with_more_days_pending(spark, sf_small, tmp_path, monkeypatch, stored):
     ledger = read_ledger(spark, sf_small)
     path = str(tmp_path / "daily")
     merge_daily_net_changes(spark, _until(ledger.movements, 2021, 1, 1), path)
-    for name in ("parquet", "json"):
-        write = getattr(DataFrameWriter, name)
+    write = DataFrameWriter.parquet
 
-        def stopped(self, target, *args, write=write, **options):
-            if stop_at != "/data/" and stop_at in target:
-                raise InterruptedError
+    def stopped(self, target, *args, **options):
+        if stored:  # stopped right after the batch was written
             write(self, target, *args, **options)
-            if stop_at in target:  # after the data, before the commit record
-                raise InterruptedError
+        raise InterruptedError
 
-        monkeypatch.setattr(DataFrameWriter, name, stopped)
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopped)
     with pytest.raises(InterruptedError):
         merge_daily_net_changes(spark, _until(ledger.movements, 2022, 1, 1), path)
     monkeypatch.undo()

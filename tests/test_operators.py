@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.activity import approx_active_accounts_by_company, approx_top_accounts_by_rows
 from ledgerlens.operators.audit import audit_sample_movements
 from ledgerlens.operators.consolidation import consolidation_account_groups
-from ledgerlens.sources.merge_table import PartitionedMergeTable, summed
+from ledgerlens.sources.batch_table import BatchTable
 from ledgerlens.sources.schemas import DAILY_MOVEMENTS, LEDGER_ACCOUNTS
 
 
@@ -128,32 +128,30 @@ def test_audit_sample_favours_large_amounts(spark):
     assert hits[Decimal("98.00")] > hits[Decimal("-50.00")] > hits[Decimal("1.00")]
 
 
-def _merge_input(spark, rows):
+def _batch_table(spark, path):
+    return BatchTable(spark, path, "part int, k int, v decimal(22,2)", ["part", "k"])
+
+
+def _batch(spark, rows):
     return spark.createDataFrame(rows, "part int, k int, v decimal(22,2)")
 
 
-def test_merge_table_adds_batches_and_ignores_repeats(spark, tmp_path):
-    table = PartitionedMergeTable(spark, str(tmp_path / "t"), "part")
-    rebuild = summed(["part", "k"], ["v"])
-    assert table.merge(_merge_input(spark, [(1, 1, Decimal("1.00")), (2, 2, None)]), 1, rebuild)
-    assert table.merge(_merge_input(spark, [(1, 1, Decimal("2.50")), (3, 3, Decimal("4.00"))]), 2, rebuild)
-    assert not table.merge(_merge_input(spark, [(1, 1, Decimal("100.00"))]), 2, rebuild)
+def test_batches_add_up_and_repeats_replace_themselves(spark, tmp_path):
+    table = _batch_table(spark, str(tmp_path / "t"))
+    assert table.read().isEmpty() and table.last() == (0, None)
+    table.write(_batch(spark, [(1, 1, Decimal("1.00")), (2, 2, None)]), 1, 5)
+    for _ in range(2):
+        table.write(_batch(spark, [(1, 1, Decimal("2.50")), (3, 3, Decimal("4.00"))]), 2, 9)
     got = {(r.part, r.k): r.v for r in table.read().collect()}
     assert got == {(1, 1): Decimal("3.50"), (2, 2): None, (3, 3): Decimal("4.00")}
+    assert table.last() == (2, 9)
 
 
-def test_merge_table_resumes_after_a_failed_commit(spark, tmp_path):
-    path = str(tmp_path / "t")
-    table = PartitionedMergeTable(spark, path, "part")
-    rebuild = summed(["part", "k"], ["v"])
-    table.merge(_merge_input(spark, [(1, 1, Decimal("1.00")), (2, 2, Decimal("1.00"))]), 1, rebuild)
-    # Simulate a run of batch 2 that replaced partition 1 and stopped before
-    # replacing partition 2 and before writing its commit record.
-    half = _merge_input(spark, [(1, 1, Decimal("11.00"))]).withColumn("_batch", F.lit(2).cast("long"))
-    half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{path}/data")
-    assert table.last_batch() == 1
-    batch2 = _merge_input(spark, [(1, 1, Decimal("10.00")), (2, 2, Decimal("5.00"))])
-    assert table.merge(batch2, 2, rebuild)
+def test_a_batch_written_anew_replaces_what_a_stopped_run_left(spark, tmp_path):
+    table = _batch_table(spark, str(tmp_path / "t"))
+    table.write(_batch(spark, [(1, 1, Decimal("1.00")), (2, 2, Decimal("1.00"))]), 1)
+    table.write(_batch(spark, [(1, 1, Decimal("10.00"))]), 2)  # a part of the batch only
+    table.write(_batch(spark, [(1, 1, Decimal("10.00")), (2, 2, Decimal("5.00"))]), 2)
     got = {(r.part, r.k): r.v for r in table.read().collect()}
     assert got == {(1, 1): Decimal("11.00"), (2, 2): Decimal("6.00")}
 
