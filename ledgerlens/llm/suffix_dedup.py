@@ -43,14 +43,17 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def remove_repeated_strings(
-    docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", least_bytes: int = 400, seed_bytes: int = 200
+    docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", least_bytes: int = 400, seed_bytes: int = 200,
+    keep_first: bool = False, whole_characters: bool = False,
 ) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Texts are UTF-8 bytes. A byte goes if it lies in a string of ``least_bytes`` bytes that
     also starts anywhere else, in another document or the same one; overlaps count. All
-    copies go, the first one too. ``kept`` holds the other bytes, which may begin or end
-    inside a character; ``n_spans`` counts the maximal removed runs.
+    copies go, the first one too, unless ``keep_first``: then a string only counts if it also
+    starts earlier, in a document with a smaller id or before in the same one. ``kept`` holds
+    the other bytes; ``n_spans`` counts the maximal removed runs. A cut may divide a character,
+    whose other bytes stay, unless ``whole_characters``: then they go as well.
 
     A null or empty text gives an empty ``kept``, and texts shorter than ``least_bytes`` are
     kept whole. Rows with null or repeated ids are documents of their own. Columns named
@@ -67,7 +70,8 @@ def remove_repeated_strings(
     stretches = materialize(hits.groupBy("seed", "stretch").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("windows", "shift")]
     ), "stretches")
-    copied = hits.join(stretches.where("copies > 1").select("seed", "stretch"), ["seed", "stretch"]).select(
+    copies = hits.join(stretches.where("copies > 1").select("seed", "stretch", "first"), ["seed", "stretch"])
+    copied = (copies.where(place > F.col("first")) if keep_first else copies).select(
         "row_id", "start", (F.col("start") + F.col("windows")).alias("end")
     )
     varied = stretches.groupBy("seed").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -83,16 +87,19 @@ def remove_repeated_strings(
     )
     # The merged edges have three readers below. All are in one plan, which shuffles the texts once.
     runs = rows.join(edges, "row_id").mapInArrow(_sorted_runs(text_col, least_bytes), "merge long, run binary")
-    compared = runs.groupBy("merge").applyInArrow(_merge(least_bytes), "row_id long, start long, end long, string long, copies long")
+    compared = runs.groupBy("merge").applyInArrow(_merge(least_bytes, keep_first), "row_id long, start long, end long, string long, copies long")
     asked = compared.where("string is not null")
-    again = asked.groupBy("string").agg(F.sum("copies").alias("copies")).where("copies > 1").select("string")
+    again = asked.groupBy("string").agg(F.sum("copies").alias("copies"), F.min(place).alias("first")).where("copies > 1").select("string", "first")
+    answered = asked.drop("copies").join(again, "string")
+    if keep_first:
+        answered = answered.where(place > F.col("first"))
     found = (
         copied.union(compared.where("string is null").drop("string", "copies"))
-        .union(asked.drop("copies").join(again, "string").drop("string"))
+        .union(answered.drop("string", "first"))
         .groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     )
     schema = T.StructType([rows.schema["row"], *T._parse_datatype_string(RESULT).fields])
-    cut = rows.join(found, "row_id", "left").mapInArrow(_cut(text_col, least_bytes), schema)
+    cut = rows.join(found, "row_id", "left").mapInArrow(_cut(text_col, least_bytes, whole_characters), schema)
     return unpacked(cut, "kept", "n_bytes", "n_removed", "n_spans")
 
 
@@ -134,7 +141,7 @@ def _sorted_runs(text: str, width: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _merge(width: int) -> Callable[[pa.Table], pa.Table]:
+def _merge(width: int, keep_first: bool) -> Callable[[pa.Table], pa.Table]:
     """Merge the runs and compare the windows that the shared prefixes leave possible."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -152,11 +159,18 @@ def _merge(width: int) -> Callable[[pa.Table], pa.Table]:
         hashes = RollingHash(np.frombuffer(b"".join(texts), np.uint8), SYMBOL_BASE).of(at, at + width)
         seed = np.array([int.from_bytes(k[:8], "big") for k in keys], np.uint64)
         strings = mixed(hashes ^ mixed(seed)[each]).view(np.int64)
-        _, first, kind, count = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+        # By place if the first window of each string is to stay.
+        order = np.lexsort((start[each] + step, row_id[each])) if keep_first else np.arange(len(each))
+        _, first, kinds, count = np.unique(strings[order], return_index=True, return_inverse=True, return_counts=True)
+        first, kind = order[first], np.empty_like(kinds)
+        kind[order] = kinds
         # Other merges may hold the strings of a spread seed too. One window asks them for all its copies here.
         asks = np.zeros(len(each), bool)
         asks[first] = spread[each[first]] > 0
-        found = np.flatnonzero((count[kind] > 1) & ~asks)
+        repeated = (count[kind] > 1) & ~asks
+        if keep_first:
+            repeated[first] = False
+        found = np.flatnonzero(repeated)
         turn = np.ones(len(found), bool)
         turn[1:] = (np.diff(found) > 1) | (np.diff(each[found]) > 0)
         last = found[np.append(turn[1:], True)[: len(found)]]
@@ -171,11 +185,14 @@ def _merge(width: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _cut(text: str, width: int) -> Callable[[Batches], Batches]:
+def _cut(text: str, width: int, whole_characters: bool) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch, data, offsets in slices(batches, text):
             row, (start, end) = ranges(batch.column("found"), "start", "end")
             gone = covered(offsets[row] + start, offsets[row] + end + width - 1, len(data))
+            if whole_characters and gone.any():
+                leads = np.flatnonzero(data & 0xC0 != 0x80)
+                gone = np.repeat(np.logical_or.reduceat(gone, leads), np.diff(np.append(leads, len(data))))
             removed = np.concatenate([[0], np.cumsum(gone)])[offsets]
             begins = gone & ~np.concatenate([[False], gone[:-1]])
             begins[offsets[:-1][offsets[:-1] < len(data)]] = gone[offsets[:-1][offsets[:-1] < len(data)]]

@@ -85,6 +85,34 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, width, seed_byte
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == strings_by_hand(texts, width)
 
 
+def later_strings_by_hand(texts, width):
+    """What is left if each string stays where it starts first, without divided characters."""
+    seen, out = set(), {}
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        gone = [False] * len(data)
+        for s in range(len(data) - width + 1):
+            if data[s : s + width] in seen:
+                gone[s : s + width] = [True] * width
+            seen.add(data[s : s + width])
+        kept, at = [], 0
+        for c in text or "":
+            size = len(c.encode())
+            if not any(gone[at : at + size]):
+                kept.append(c)
+            at += size
+        out[i] = "".join(kept)
+    return out
+
+
+@pytest.mark.parametrize("merge_size", [2000, 3])
+def test_first_copies_and_whole_characters_can_stay(spark, monkeypatch, merge_size):
+    monkeypatch.setattr(suffix_dedup, "MERGE_SIZE", merge_size)
+    texts = made_up_texts(merge_size + 1) + ["�é" * 60, "x" + "�é" * 60]
+    got = remove_repeated_strings(frame(spark, texts), least_bytes=50, seed_bytes=20, keep_first=True, whole_characters=True).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == later_strings_by_hand(texts, 50)
+
+
 def test_null_and_repeated_ids_are_documents_of_their_own(spark):
     passage = " ".join(f"w{i}" for i in range(30))
     rows = [(None, passage), (7, "start " + passage), (7, passage + " end"), (7, passage + " end")]
