@@ -15,7 +15,9 @@ and a block returns no more links than connect its members.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,10 @@ from ledgerlens.sources.storage import materialize
 SAMPLE = 20_000
 #: Vectors whose partners are all looked up to measure how many cells to visit, at most.
 QUERIES = 4000
-#: Codewords for each half.
-CODEWORDS = 32
+#: Vectors to a cell on average, which sets the number of codewords for each half, and most codewords.
+CELL, MOST_CODEWORDS = 50, 4096
+#: Vectors of the codebooks' sample for each codeword, at least, and most cells that a vector visits.
+PER_CODEWORD, MOST_VISITS = 20, 256
 #: Members and visitors of a cell that meet in one task.
 BLOCK, TURN = 4096, 16384
 Batches = Iterator[pa.RecordBatch]
@@ -43,32 +47,40 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     least_cosine: float = 0.95,
     target_recall: float = 0.999,
-    codewords: int = CODEWORDS,
+    codewords: int | None = None,
 ) -> DataFrame:
     """``id_col, n_links, component_id, kept`` for every row.
 
     Vectors are linked if their cosine is at least ``least_cosine``. ``n_links`` counts the
-    others linked directly, so that a link found from one end counts for both, ``component_id`` is the smallest id that links reach, and the row
-    of that id is ``kept``. No link below the threshold is ever made; of those above it, at
-    least ``target_recall`` are expected to be found.
-
-    Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing;
-    so do those of another length than most. Rows need unique ids; a null id links with
+    others linked directly, so that a link found from one end counts for both, ``component_id`` is
+    the smallest id that links reach, and the row of that id is ``kept``. No link below the
+    threshold is ever made; of those above it, at least ``target_recall`` are expected to be found.
+    By default the number of ``codewords`` for each half grows with the table, so that each vector
+    is compared with about as many others at any size.
+
+    Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing.
+    Vectors only link with others of their length. Rows need unique ids; a null id links with
     nothing.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     usable = rows.where(
         "id is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(vector, x -> x <> 0)"
     )
-    size = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return _named(rows, None, id_col)
     # Equal vectors have the same partners, so one of them stands for all.
-    distinct = usable.where(F.size("vector") == size["size"]).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct_vectors")
-    grid = Grid.fitted(_sample(distinct, SAMPLE, 1)[1], codewords)
-    grid = grid.visiting(_visits_needed(distinct, grid, least_cosine, target_recall))
-    shared = vectors.sparkSession.sparkContext.broadcast(grid)
+    lengths = sorted(r[0] for r in distinct.select(F.size("vector")).distinct().collect())
+    classes = [_classes(distinct.where(F.size("vector") == n), least_cosine, target_recall, codewords) for n in lengths]
+    return _named(rows, reduce(DataFrame.union, classes) if classes else None, id_col)
+
+
+def _classes(distinct: DataFrame, least_cosine: float, target_recall: float, codewords: int | None) -> DataFrame:
+    """``vector, n_links, component`` for vectors of one length."""
+    count = distinct.count()
+    codewords = codewords or min(MOST_CODEWORDS, math.ceil(math.sqrt(count / CELL)))
+    grid = Grid.fitted(_sample(distinct, count, max(SAMPLE, PER_CODEWORD * codewords), 1)[1], codewords)
+    grid = grid.visiting(_visits_needed(distinct, count, grid, least_cosine, target_recall))
+    shared = distinct.sparkSession.sparkContext.broadcast(grid)
 
     # Every vector is a member of one cell and visits several. A full cell is cut into blocks of
     # members and turns of visitors, and each turn meets each block in a task of its own.
@@ -92,10 +104,9 @@ def near_duplicate_vectors(
     )
     counts = found.where("other is null").groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("other is not null"), "id", "other").withColumnRenamed("node", "id")
-    classes = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
+    return distinct.join(counts, "id", "left").join(groups, "id", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
     )
-    return _named(rows, classes, id_col)
 
 
 def _named(rows: DataFrame, classes: DataFrame | None, id_col: str) -> DataFrame:
@@ -109,25 +120,25 @@ def _named(rows: DataFrame, classes: DataFrame | None, id_col: str) -> DataFrame
     )
 
 
-def _sample(distinct: DataFrame, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _sample(distinct: DataFrame, count: int, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and directions of up to ``most`` vectors, chosen by a hash of their ids."""
-    share = 0.9 * most / distinct.count()
+    share = 0.9 * most / count
     drawn = distinct.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000_000)) < share * 1_000_000_000).select("id", "vector").limit(most).toArrow()
     vectors = _matrix(drawn.column("vector").combine_chunks())
     return drawn.column("id").to_numpy(), _normal(vectors) if len(vectors) else np.zeros((0, 2))
 
 
-def _visits_needed(distinct: DataFrame, grid: Grid, least_cosine: float, target: float) -> int:
+def _visits_needed(distinct: DataFrame, count: int, grid: Grid, least_cosine: float, target: float) -> int:
     """How many cells each vector must visit so that the target share of links is found from either end."""
     if grid.cells == 1:
         return 1
     # Drawn apart from the codebooks' sample, whose vectors lie nearer to the codewords than others.
-    ids, queries = _sample(distinct, QUERIES, 2)
+    ids, queries = _sample(distinct, count, QUERIES, 2)
     if not len(ids):
-        return grid.cells
+        return grid.visits
     shared = distinct.sparkSession.sparkContext.broadcast((grid, ids, queries))
     measured = distinct.select("id", "vector").mapInArrow(_partner_ranks(shared, least_cosine), "rank int, pairs long")
-    ranks = np.zeros(grid.cells)
+    ranks = np.zeros(grid.visits + 1)  # the last place is for partners that no visit reaches
     for row in measured.groupBy("rank").agg(F.sum("pairs").alias("pairs")).collect():
         ranks[row["rank"]] = row["pairs"]
     # Too few pairs to show a miss are filled up with partners just at the threshold, the hardest to find.
@@ -137,11 +148,11 @@ def _visits_needed(distinct: DataFrame, grid: Grid, least_cosine: float, target:
         aside = _normal(aside - (aside * queries).sum(1, keepdims=True) * queries)
         partners = least_cosine * queries + np.sqrt(max(0, 1 - least_cosine**2)) * aside
         each = np.arange(len(queries))
-        made = np.minimum(grid.ranks(queries)[each, grid.homes(partners)], grid.ranks(partners)[each, grid.homes(queries)])
-        ranks += lacking * np.bincount(made, minlength=grid.cells) / len(queries)
-    found = np.cumsum(ranks) / ranks.sum()
+        made = np.minimum(grid.ranks(queries)(each, grid.homes(partners)), grid.ranks(partners)(each, grid.homes(queries)))
+        ranks += lacking * np.bincount(made, minlength=len(ranks)) / len(queries)
+    found = np.cumsum(ranks[:-1]) / ranks.sum()
     # At least the nearest few, for kinds of pairs that the queries lack.
-    return min(grid.cells, max(4, int(np.searchsorted(found, target)) + 1))
+    return min(grid.visits, max(4, int(np.searchsorted(found, target)) + 1))
 
 
 def _partner_ranks(shared, least_cosine: float) -> Callable[[Batches], Batches]:
@@ -150,7 +161,7 @@ def _partner_ranks(shared, least_cosine: float) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         grid, ids, queries = shared.value
         ranks, homes = grid.ranks(queries), grid.homes(queries)
-        total = np.zeros(grid.cells, np.int64)
+        total = np.zeros(grid.visits + 1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -160,7 +171,7 @@ def _partner_ranks(shared, least_cosine: float) -> Callable[[Batches], Batches]:
                 if some.any():
                     x = x[some]
                     a, b = np.nonzero(linked[some])
-                    total += np.bincount(np.minimum(ranks[b, grid.homes(x)[a]], grid.ranks(x)[a, homes[b]]), minlength=grid.cells)
+                    total += np.bincount(np.minimum(ranks(b, grid.homes(x)[a]), grid.ranks(x)(a, homes[b])), minlength=len(total))
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], ["rank", "pairs"])
 
@@ -183,7 +194,7 @@ def _distances(x: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _codebook(x: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     words = x[np.random.default_rng(7).permutation(len(x))[:size]]
     for _ in range(rounds):
-        near = _distances(x, words).argmin(1)
+        near = np.concatenate([_distances(x[at : at + 2000], words).argmin(1) for at in range(0, len(x), 2000)])
         sums = np.zeros_like(words)
         np.add.at(sums, near, x)
         counts = np.bincount(near, minlength=len(words))
@@ -198,18 +209,18 @@ class Grid:
         self.left, self.right, self.visits = left, right, visits
         # Of the grid of nearest codewords, only places with (i + 1) * (j + 1) <= n can be among the
         # first n of the order: all pairs of nearer codewords come before.
-        i, j = np.meshgrid(np.arange(len(left)), np.arange(len(right)), indexing="ij")
+        i, j = np.meshgrid(np.arange(min(visits, len(left))), np.arange(min(visits, len(right))), indexing="ij")
         front = (i + 1) * (j + 1) <= visits
         self.i, self.j = i[front], j[front]
 
     @classmethod
     def fitted(cls, sample: np.ndarray, size: int) -> Grid:
-        """A grid whose vectors visit all cells."""
+        """A grid whose vectors visit as many cells as allowed."""
         half = max(1, sample.shape[1] // 2)
         if len(sample) < 2 or sample.shape[1] < 2:
             return cls(np.zeros((1, half)), np.zeros((1, sample.shape[1] - half)), 1)
         left, right = _codebook(sample[:, :half], size), _codebook(sample[:, half:], size)
-        return cls(left, right, len(left) * len(right))
+        return cls(left, right, min(MOST_VISITS, len(left) * len(right)))
 
     def visiting(self, visits: int) -> Grid:
         return Grid(self.left, self.right, visits)
@@ -221,12 +232,18 @@ class Grid:
     def homes(self, x: np.ndarray) -> np.ndarray:
         return self.order(x, 1)[:, 0]
 
-    def ranks(self, x: np.ndarray) -> np.ndarray:
-        """Each cell's place in each vector's order, for a grid whose vectors visit all cells."""
-        out = np.empty((len(x), self.cells), np.int32)
-        for at in range(0, len(x), 500):
-            np.put_along_axis(out[at : at + 500], self.order(x[at : at + 500], self.cells), np.arange(self.cells, dtype=np.int32)[None, :], axis=1)
-        return out
+    def ranks(self, x: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function of vectors' places in ``x`` and of cells: when the vectors visit these (never: ``visits``)."""
+        cells = np.concatenate([self.order(x[at : at + 500], self.visits) for at in range(0, len(x), 500)])
+        keys = (np.arange(len(x))[:, None] * self.cells + cells).ravel()
+        order = np.argsort(keys)
+        keys = keys[order]
+
+        def rank(row: np.ndarray, cell: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(keys, row * self.cells + cell), len(keys) - 1)
+            return np.where(keys[at] == row * self.cells + cell, order[at] % self.visits, self.visits)
+
+        return rank
 
     def order(self, x: np.ndarray, visits: int) -> np.ndarray:
         """Each vector's first cells in the multi-sequence order, the nearest first."""
@@ -271,9 +288,12 @@ def _compared(least_cosine: float) -> Callable[[pa.Table], pa.Table]:
         cells = table.column("cells").combine_chunks()
         visited = _matrix(cells.filter(pa.array(member))).astype(np.int64)
         homes = _matrix(cells.filter(pa.array(~member))).astype(np.int64)[:, 0] if len(visitors) else np.zeros(0, np.int64)
-        unvisited = np.ones((max(visited.max(initial=0), homes.max(initial=0)) + 1, len(base)), bool)
-        if len(base):
-            unvisited[visited, np.arange(len(base))[:, None]] = False
+        near, homes = np.unique(homes, return_inverse=True)  # the cells that visitors come from
+        unvisited = np.ones((len(near), len(base)), bool)
+        if len(base) and len(near):
+            at = np.minimum(np.searchsorted(near, visited), len(near) - 1)
+            member_at, visit = np.nonzero(near[at] == visited)
+            unvisited[at[member_at, visit], member_at] = False
         back = np.zeros(len(base), np.int64)
         none = np.zeros(0, np.int64)
         counted, links, a, b = [none], [none], [none], [none]
