@@ -40,7 +40,7 @@ def find_benchmark_items(
 
     Words are compared in lower case (A-Z) and without ASCII punctuation. An item is found if
     the document holds at least ``least_share`` of its different runs of ``shingle_words``
-    words; an item with fewer words is one run. Null, empty and wordless items are never
+    words; an item with fewer words is one run, searched as it is. Null, empty and wordless items are never
     found, and such documents hold none. Equal items are all listed. ``leaks`` replaces a
     column of that name.
     """
@@ -52,8 +52,8 @@ def find_benchmark_items(
     schema = rows.schema
     for k in range(n_blocks):
         block = numbered.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == k).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block, shingle_words, least_share))
-        rows = rows.mapInArrow(_lookup(index, text_col, shingle_words), schema)
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex.by_length(block, shingle_words, least_share))
+        rows = rows.mapInArrow(_lookup(index, text_col), schema)
     return unpacked(rows, "leaks")
 
 
@@ -68,6 +68,11 @@ def _plain() -> np.ndarray:
 PLAIN = _plain()
 
 
+def _plain_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(column)
+    return PLAIN[data], offsets
+
+
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``size`` words of each text, and the offsets of the texts among them."""
     data = PLAIN[data]
@@ -81,12 +86,19 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 class ItemIndex:
-    """Sketches of a block of items, sorted for lookup, and the items' shingles."""
+    """Sketches of items, sorted for lookup, and the items' runs of ``size`` words."""
+
+    @classmethod
+    def by_length(cls, items: pa.Table, size: int, least_share: float) -> list[ItemIndex]:
+        """An index for runs of ``size`` words, and one for each length of the items that are shorter."""
+        _, _, bounds = words(*_plain_bytes(items.column("text").combine_chunks()))
+        lengths = np.minimum(np.diff(bounds), size)
+        return [cls(items.filter(pa.array(lengths == n)), int(n), least_share) for n in np.unique(lengths[lengths > 0])]
 
     def __init__(self, items: pa.Table, size: int, least_share: float):
         text = items.column("text").combine_chunks()
         hashes, bounds = shingles(*text_bytes(text), size)
-        self.least_share = least_share
+        self.size, self.least_share = size, least_share
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         self.ids = items.column("item").to_pylist()
         sketches = []
@@ -115,12 +127,13 @@ class ItemIndex:
                     yield int(text), int(item), share
 
 
-def _lookup(index, text: str, size: int) -> Callable[[Batches], Batches]:
+def _lookup(indexes, text: str) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch, data, offsets in slices(batches, text):
             leaks = batch.column("leaks").to_pylist()
-            for row, item, share in index.value.found(*shingles(data, offsets, size)):
-                leaks[row].append({"item_id": index.value.ids[item], "share": share})
+            for index in indexes.value:
+                for row, item, share in index.found(*shingles(data, offsets, index.size)):
+                    leaks[row].append({"item_id": index.ids[item], "share": share})
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(leaks, batch.column("leaks").type)], ["row", "leaks"])
 
     return run

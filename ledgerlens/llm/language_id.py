@@ -13,12 +13,12 @@ language of the text it came from.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +34,7 @@ PLACE_BITS = 18
 #: Words that are remembered with their scores in a worker.
 REMEMBERED = 100_000
 Batches = Iterator[pa.RecordBatch]
-find_words = re.compile(r"[^\W\d_]+").findall
+find_words = regex.compile(r"\p{L}+").findall
 
 
 def word_features(words: list[str], lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -110,7 +110,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of near equal size."""
     out = shard_by_size(_table(spark, data_dir, "documents", "doc_id", "text"), n_shards=8)
-    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

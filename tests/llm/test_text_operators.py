@@ -47,7 +47,7 @@ def test_tokens_equal_those_of_the_library(spark, model_file):
 def test_leaked_items_are_found_by_containment(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(500)]
-    items = [" ".join(rng.choices(words, k=n)) for n in (3, 5, 12, 15, 30, 57, 80)]
+    items = [" ".join(rng.choices(words, k=n)) for n in (2, 3, 5, 12, 15, 30, 57, 80)]
     docs = ["", None, items[0], " ".join(rng.choices(words, k=900))]
     for item in items:
         own = item.split()
@@ -56,13 +56,14 @@ def test_leaked_items_are_found_by_containment(spark):
         docs.append(" ".join([*own[: len(own) // 2], "new", *own[len(own) // 2 :]]))
         docs.append(" ".join(own[: int(len(own) * 0.7)]))
 
-    def shingles(text):
+    def shingles(text, size):
         own = (text or "").lower().replace(",", " ").split()
-        return {tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
+        return {tuple(own[i : i + size]) for i in range(len(own) - size + 1)}
 
     want = set()
     for (i, d), (j, q) in product(enumerate(docs), enumerate(items)):
-        if len(shingles(d) & shingles(q)) / len(shingles(q)) >= 0.8:
+        size = min(5, len(q.split()))  # a short item is searched as a whole, inside long documents too
+        if len(shingles(d, size) & shingles(q, size)) / len(shingles(q, size)) >= 0.8:
             want.add((i, j))
     table = spark.createDataFrame([*enumerate(items), (90, None), (91, "")], "item_id int, text string")
     found = find_benchmark_items(spark.createDataFrame([(i, d, "taken") for i, d in enumerate(docs)], "doc_id int, text string, leaks string"), table)
@@ -163,7 +164,7 @@ def test_marginals_equal_sums_over_all_labelings():
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     model = train_language_model(docs.where("doc_id % 5 <> 0"))
-    odd = spark.createDataFrame([(-1, None, None), (-2, "", None), (-3, "12 :-)", None)], docs.schema)
+    odd = spark.createDataFrame([(-1, None, None), (-2, "", None), (-3, "12 :-)", None), (-4, "½ ² ①", None)], docs.schema)
     judged = identify_languages(docs.where("doc_id % 5 = 0").union(odd), model).collect()
     assert all(0 <= r.lang_score <= 1 for r in judged)
     assert all((r.lang_pred, r.lang_score) == ("und", 0) for r in judged if r.doc_id < 0)
@@ -232,7 +233,8 @@ def test_vector_links_match_brute_force(spark, monkeypatch, block, turn):
     base = rng.normal(size=(60, 16))
     x = np.concatenate([base, base[:30] + rng.normal(size=(30, 16)) * 0.1, np.repeat(base[:1], 40, 0), base[1] + rng.normal(size=(150, 16)) * 0.12])
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1e300] * 16, [1.0] * 3]
-    rows = [*enumerate(x.tolist()), *((1000 + i, v) for i, v in enumerate(odd))]
+    short = [[1.0, 2.0], [2.0, 4.0], [1.0, 2.0], [-1.0, 0.0]]  # these only link with each other
+    rows = [*enumerate(x.tolist()), *((1000 + i, v) for i, v in enumerate(odd)), *((900 + i, v) for i, v in enumerate(short))]
     got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), codewords=4).collect()}
     assert len(got) == len(rows) and all(got[i].n_links == 0 and got[i].kept for i in got if i >= 1000)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -241,7 +243,13 @@ def test_vector_links_match_brute_force(spark, monkeypatch, block, turn):
     assert all(got[i].n_links <= n for i, n in enumerate(want))
     assert sum(got[i].n_links for i in range(len(x))) >= 0.98 * want.sum() > 0
     assert all(got[i].kept == (got[i].component_id == i) for i in range(len(x)))
-    assert all(linked[i].any() and got[i].component_id <= i for i in range(len(x)))
+    groups = {i: {i} for i in range(len(x))}  # by hand: the links' groups
+    for i, j in zip(*np.nonzero(linked)):
+        if groups[i] is not groups[j]:
+            groups[i] |= groups[j]
+            groups.update(dict.fromkeys(groups[j], groups[i]))
+    assert np.mean([got[i].component_id == min(groups[i]) for i in range(len(x))]) >= 0.98
+    assert [(got[900 + i].n_links, got[900 + i].component_id) for i in range(4)] == [(2, 900), (2, 900), (2, 900), (0, 903)]
 
 
 def test_rare_pairs_are_found_and_count_for_both_ends(spark, monkeypatch):
