@@ -5,7 +5,7 @@ again from there. All but the last return documents with their original columns:
 
 1. ``languages`` drops texts without a letter and fills in missing language labels.
 2. ``near_copies`` keeps one document, the one with the smallest id, of each group of near copies.
-3. ``repeated_strings`` cuts out strings of 400 bytes that occur more than once.
+3. ``repeated_strings`` cuts out passages that occurred before, from about forty words on.
 4. ``benchmark_leaks`` drops documents that hold benchmark items.
 5. ``tokens`` encodes the texts and decodes them again.
 """
@@ -24,6 +24,9 @@ from ledgerlens.llm.simhash_dedup import near_duplicate_groups
 from ledgerlens.llm.suffix_dedup import remove_repeated_strings
 from ledgerlens.sources.storage import materialize
 
+#: The shortest passage that is cut out when it returns. Fifty words are over 250 bytes in most languages.
+REPEATED_BYTES = 240
+
 
 def languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their language; null texts and texts without a letter go. Others get the likeliest learned language."""
@@ -40,10 +43,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their repeated strings; a character that a cut divides is dropped."""
-    cut = remove_repeated_strings(docs)
-    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
+    """Documents without strings of ``REPEATED_BYTES`` bytes that also start earlier; the first copy stays."""
+    cut = remove_repeated_strings(docs, least_bytes=REPEATED_BYTES, seed_bytes=REPEATED_BYTES // 2, keep_first=True, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
