@@ -51,7 +51,8 @@ def audit_sources(
     Null texts, languages and sources count as ``''``. Sources without terms have pairs as well,
     of value 0 if the language keeps no term. Repeated and null ids are documents of their own.
     """
-    terms = _term_counts(docs, text_col, lang_col, source_col, id_col)
+    # Written, since each language's terms are chosen from the counts that they then filter.
+    terms = materialize(_term_counts(docs, text_col, lang_col, source_col, id_col), "term_counts")
     groups = docs.select(_filled(lang_col).alias("lang"), _filled(source_col).alias("source")).distinct()
 
     of_lang = terms.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("uses").alias("lang_uses")).where(F.col("documents") >= least_documents)
