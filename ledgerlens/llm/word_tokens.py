@@ -17,10 +17,11 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from heapq import heapify, heappop, heappush
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +34,8 @@ from ledgerlens.llm.sequences import slices, text_of
 SLICE_BYTES, REMEMBERED = 4_000_000, 400_000
 #: The longest chunk that is remembered.
 LONGEST = 40
-#: Fewer characters than Python takes for white space: these are dropped by every such tokenizer.
-_SPACES = re.compile("[ \t\n\r\f\v]+")
+# White space is the Unicode property, as tokenizers have it. ``str.split`` has four more controls.
+_SPACES, _CONTROLS = regex.compile(r"\s+"), re.compile("[\x1c-\x1f]")
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -108,25 +109,33 @@ class WordPieces:
         # Only the rules for letter case and word limits are the library's; they are tables of characters.
         rules = Tokenizer.from_str(tokenizer)
         self.normal, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        if [w for w, _ in self.split(self.normal("a \t b\n"))] != ["a", "b"]:
-            raise ValueError("the tokenizer must drop white space")
+        if [w for w, _ in self.split(self.normal("a \t b\n" + ascii_lowercase))] != ["a", "b", ascii_lowercase]:
+            raise ValueError("the tokenizer must drop white space and keep letters together")
         if any(a != b and a in b or a.split() != [a] for a in special for b in special):
             raise ValueError("special tokens must not hold each other or white space")
         self.special = {t: array("i", [i]).tobytes() for t, i in special.items()}
-        self.ranks: dict[tuple[int, int], int] = {}
-        self.merged: list[int] = []
+        # By rank: the two tokens and what they become. By token: the ranks of its pairs, from their other token.
+        self.merges: list[tuple[int, int, int]] = []
+        self.followed: list[dict[int, int]] = [{} for _ in self.vocab]
+        self.preceded: list[dict[int, int]] = [{} for _ in self.vocab]
         latest: dict[int, int] = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            a, b = self.vocab[left], self.vocab[right]
-            if (a, b) in self.ranks:
+            a, b, token = self.vocab[left], self.vocab[right], self.vocab[left + right]
+            if b in self.followed[a]:
                 raise ValueError("a pair must have one rank")
-            self.ranks[a, b] = rank
-            self.merged.append(self.vocab[left + right])
-            latest[self.merged[-1]] = rank
-        if any(latest.get(t, -1) > rank for pair, rank in self.ranks.items() for t in pair):
+            self.merges.append((a, b, token))
+            self.followed[a][b] = self.preceded[b][a] = latest[token] = rank
+        if any(max(latest.get(a, -1), latest.get(b, -1)) > rank for rank, (a, b, _) in enumerate(self.merges)):
             raise ValueError("a pair must rank after the merges that make its tokens")
-        self.pairs = list(self.ranks)
+        pairs = np.array([(a << 32) + b for a, b, _ in self.merges])
+        self.by_pair = np.argsort(pairs)
+        self.pairs = pairs[self.by_pair]
+        # The tokens of single characters, inside a word and at its end.
+        self.inner, self.last = np.full((2, 1 + max(ord(c) for c in self.vocab if len(c) == 1)), -1)
+        for c in self.vocab:
+            if len(c) == 1:
+                self.inner[ord(c)], self.last[ord(c)] = self.vocab[c], self.vocab[c + self.suffix]
         texts = {**{i: t for t, i in self.vocab.items()}, **{i: t for t, i in special.items()}}
         self.texts = np.array([texts.get(i) for i in range(max(texts) + 1)], object)
         self.known: dict[str, bytes] = {}
@@ -136,13 +145,12 @@ class WordPieces:
         """Each text's ids as 32-bit integers."""
         chunks = [self.chunks(t) if t else [] for t in texts]
         known, older = self.known, self.older
-        distinct = set().union(*chunks)
-        kept = {c: older[c] for c in distinct if c not in known and c in older}
-        new = [c for c in distinct if c not in known and c not in kept]
-        found = kept | dict(zip(new, self.encode_chunks(new)))
-        known.update(found)
+        missing = list(set().union(*chunks).difference(known))
+        new = [c for c in missing if c not in older]
+        known.update((c, older[c]) for c in missing if c in older)
+        known.update(zip(new, self.encode_chunks(new)))
         out = [b"".join([known[c] for c in own]) for own in chunks]
-        for c in found:
+        for c in missing:
             if len(c) > LONGEST:
                 del known[c]
         if len(known) >= REMEMBERED:  # chunks that return soon are taken over from the older ones
@@ -153,53 +161,59 @@ class WordPieces:
         """The text's special tokens, and what stands between these and white space."""
         for token in self.special:
             text = text.replace(token, f" {token} ")
-        return _SPACES.split(text)
+        return _SPACES.split(text) if _CONTROLS.search(text) else text.split()
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """The ids of such chunks, whose words are indexed together."""
-        split = [[c] if c in self.special else [w for w, _ in self.split(self.normal(c))] for c in chunks]
+        normal = self.normal("\n".join(chunks)).split(" ")  # white space is what no chunk holds
+        split = [[c] if c in self.special else [n] if n.isascii() and n.isalpha() else [w for w, _ in self.split(n)] for c, n in zip(chunks, normal)]
         words = list(set().union(*split).difference(self.special))
         ids = dict(zip(words, self.encode_distinct(words))) | self.special
         return [ids[own[0]] if len(own) == 1 else b"".join([ids[w] for w in own]) for own in split]
 
     def encode_distinct(self, words: list[str]) -> list[bytes]:
         """The ids of words, by applying each pair's rank to all places where the pair occurs."""
-        vocab, ranks, merged = self.vocab, self.ranks, self.merged
-        tokens, ends = [-1], []  # words lie between tokens that no pair has
-        for w in words:
-            tokens += [vocab[c] for c in w[:-1]]
-            tokens += vocab[w[-1] + self.suffix], -1
-            ends.append(len(tokens) - 1)
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-        found = np.fromiter((ranks.get(pair, -1) for pair in zip(tokens, tokens[1:])), np.int32, len(tokens) - 1)
-        order = np.argsort(found, kind="stable")
-        active, first = np.unique(found[order], return_index=True)
-        places = dict(zip(active.tolist(), map(np.ndarray.tolist, np.split(order, first[1:]))))
-        places.pop(-1, None)
-        active = list(places)
-        heapify(active)
-        while active:
-            rank = heappop(active)
-            (left, right), token = self.pairs[rank], merged[rank]
-            for at in sorted(places.pop(rank)):  # of overlapping pairs, the first is joined
+        if not words:
+            return []
+        letters = np.frombuffer("".join(f"\n{w}" for w in words).encode("utf-32-le") + b"\n\0\0\0", np.uint32)
+        breaks = np.flatnonzero(letters == 10)
+        first = self.inner[letters]
+        first[breaks[1:] - 1] = self.last[letters[breaks[1:] - 1]]
+        first[breaks] = -1  # no pair has this token
+
+        pairs = (first[:-1] << 32) + first[1:]
+        found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        starts = np.flatnonzero(self.pairs[found] == pairs)
+        ranks = self.by_pair[found[starts]]
+        starts = starts[np.argsort(ranks, kind="stable")]
+        bounds = np.cumsum(np.bincount(ranks, minlength=len(self.merges)))
+        places = [own.tolist() for own in np.split(starts, bounds[:-1])]
+
+        tokens, after, before = first.tolist(), list(range(1, len(first) + 1)), list(range(-1, len(first) - 1))
+        for rank, (left, right, token) in enumerate(self.merges):
+            if not places[rank]:
+                continue
+            followed, preceded = self.followed[token].get, self.preceded[token].get
+            # Of overlapping pairs, the first is joined.
+            for at in sorted(places[rank]) if left == right else places[rank]:
                 other = after[at]
                 if tokens[at] != left or tokens[other] != right:
                     continue  # an earlier merge took one of the two
                 following, preceding = after[other], before[at]
                 tokens[at], tokens[other] = token, -2
                 after[at], before[following] = following, at
-                for place, pair in ((preceding, (tokens[preceding], token)), (at, (token, tokens[following]))):
-                    created = ranks.get(pair)
-                    if created is not None:
-                        if created not in places:
-                            places[created] = []
-                            heappush(active, created)
-                        places[created].append(place)
-        left_over = np.array(tokens, np.int32)
-        solid = left_over >= 0
-        counts = np.concatenate([[0], np.cumsum(solid)])[[1, *ends]] * 4
-        data = left_over[solid].tobytes()
-        return [data[a:b] for a, b in zip(counts[:-1].tolist(), counts[1:].tolist())]
+                created = preceded(tokens[preceding])
+                if created is not None:
+                    places[created].append(preceding)
+                created = followed(tokens[following])
+                if created is not None:
+                    places[created].append(at)
+            places[rank] = []
+        merged = np.array(tokens, np.int32)
+        solid = merged >= 0
+        ends = np.cumsum(solid)[breaks] * 4
+        data = merged[solid].tobytes()
+        return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of lists of ids that lie one after another."""
