@@ -8,7 +8,7 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-_ARROW = {"int": pa.int32(), "bigint": pa.int64(), "date": pa.date32(), "decimal(22,2)": pa.decimal128(22, 2)}
+_ARROW = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32(), "decimal(22,2)": pa.decimal128(22, 2)}
 _ARROW |= {f"array<{name}>": pa.list_(kind) for name, kind in list(_ARROW.items())}
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
+    accruals,
     activity,
     aging,
     audit,
@@ -31,6 +32,7 @@ from ledgerlens.operators import (
     quality,
     requests,
     scope,
+    seasons,
     series,
     settlement,
     totals,
@@ -38,7 +40,7 @@ from ledgerlens.operators import (
     validity,
 )
 from ledgerlens.operators.statement import DISPLAY_COLUMNS, LINE_COLUMNS
-from ledgerlens.plans import batch, fiscal_statements, incremental, loading, report, restatement
+from ledgerlens.plans import archiving, batch, fiscal_statements, incremental, loading, report, restatement
 from ledgerlens.sources.storage import new_run_dir
 from ledgerlens.sources.tables import Ledger, read_ledger, read_requests, read_table
 from ledgerlens.streaming import feeds
@@ -63,6 +65,8 @@ OFFSETTING_DAYS = 5
 SETTLEMENT_DAYS, SETTLEMENT_ITEMS = 90, 3
 # Months in which lasting changes of level are looked for.
 LEVELS_FROM, LEVELS_TO = date(2019, 1, 1), date(2024, 12, 1)
+# The month at whose close missing costs are estimated.
+CLOSE_MONTH = date(2023, 12, 1)
 # The silence that ends a burst of arrivals.
 BURST_GAP = timedelta(hours=2)
 
@@ -1224,6 +1228,48 @@ SELECT company_id, min(loaded_at) AS first_at, max(loaded_at) AS last_at, count(
 FROM numbered GROUP BY company_id, burst"""
 
 
+def seasonal_movement_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.seasonal_movement_pattern(_ledger(spark, data_dir))
+
+
+def accrue_late_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accruals.accrue_late_costs(_ledger(spark, data_dir), CLOSE_MONTH)
+
+
+# Each factor and each product of factors is worked out from the movements anew.
+ACCRUE_LATE_COSTS_SQL = "WITH " + CHART_CTE + f""",
+rows_in AS (
+  SELECT c.company_id, m.amount, date_diff('month', date_trunc('month', m.entry_date), DATE '{CLOSE_MONTH}') AS reached,
+    greatest(date_diff('month', date_trunc('month', m.entry_date), date_trunc('month', CAST(timezone('UTC', m.loaded_at) AS DATE))), 0) AS age
+  FROM daily_movements m JOIN chart c ON m.account_id = c.account_id
+  WHERE c.class_id IN (2, 5) AND c.company_id IS NOT NULL AND m.amount IS NOT NULL AND m.entry_date < DATE '{CLOSE_MONTH}' + INTERVAL 1 MONTH
+    AND timezone('UTC', m.loaded_at) < DATE '{CLOSE_MONTH}' + INTERVAL 1 MONTH),
+ages AS (SELECT company_id, unnest(generate_series(0, max(reached))) AS age FROM rows_in GROUP BY company_id),
+factors AS (
+  SELECT a.company_id, a.age,
+    CASE WHEN sum(CASE WHEN r.age <= a.age THEN r.amount END) > 0
+      THEN CAST(sum(CASE WHEN r.age <= a.age + 1 THEN r.amount END) AS DOUBLE) / CAST(sum(CASE WHEN r.age <= a.age THEN r.amount END) AS DOUBLE)
+      ELSE 1 END AS factor
+  FROM ages a LEFT JOIN rows_in r ON r.company_id = a.company_id AND r.reached >= a.age + 1 GROUP BY ALL),
+arrived AS (SELECT company_id, reached, sum(amount) AS arrived FROM rows_in GROUP BY ALL)
+SELECT a.company_id, CAST(DATE '{CLOSE_MONTH}' - to_months(CAST(a.reached AS INTEGER)) AS DATE) AS entry_month, CAST(a.arrived AS DECIMAL(22,2)) AS arrived,
+  CAST(a.arrived AS DOUBLE) * product(f.factor) AS expected
+FROM arrived a JOIN factors f ON f.company_id = a.company_id AND f.age >= a.reached GROUP BY a.company_id, a.reached, a.arrived"""
+
+
+def archive_old_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    movements = read_table(spark, data_dir, "daily_movements")
+    return archiving.archive_old_movements(movements, PRIOR_AS_OF, new_run_dir(spark, "archive_old_movements"))
+
+
+ARCHIVE_OLD_MOVEMENTS_SQL = f"""
+SELECT 'kept' AS kind, account_id, entry_date, amount, loaded_at FROM daily_movements
+WHERE entry_date IS NULL OR entry_date > DATE '{PRIOR_AS_OF}'
+UNION ALL
+SELECT 'opening', account_id, DATE '{PRIOR_AS_OF}', CAST(sum(amount) AS DECIMAL(22,2)), max(loaded_at) FROM daily_movements
+WHERE entry_date <= DATE '{PRIOR_AS_OF}' GROUP BY account_id"""
+
+
 # ---------------------------------------------------------------- models
 
 
