@@ -5,21 +5,25 @@ generalised into the wildcard ``*``. Of the others, labelled branches whose shar
 pages doesn't differ from their siblings' by more than chance are merged into ``?``, and those
 that differ stay apart, however many there are. Where many branches have no labelled page
 (titles, names), these are merged into ``#``. They never join labelled ones, so a blocked section
-says nothing about a section beside it. What is left are a few templates for each host, such as ``/en/*``. A template is rejected if too few of its labelled pages are good. The
-share is smoothed towards the share of the host's pages that aren't known to be bad, and that
-towards the share among all pages, so that little evidence never decides alone.
+says nothing about a section beside it. A branch is followed as deep as it holds both blocked and
+other pages. What is left are a few templates for each host, such as ``/en/*``. A template is
+rejected if too few of its labelled pages are good. The share is smoothed towards the share of the
+host's pages that aren't known to be bad, and that towards the share among all pages, so that
+little evidence never decides alone.
 
 All steps work on counts by host and path, never on the pages of one host together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.storage import materialize
 
-#: Path segments that a template tells apart; further ones are one wildcard.
+#: Path segments that every template tells apart. Further ones are told apart where that can change a verdict.
 DEPTH = 3
 #: If a place has more unlabelled branches than this, they share a template. Without labels, that changes no verdict.
 MOST_BRANCHES = 12
@@ -77,7 +81,9 @@ def _templates(counts: DataFrame) -> DataFrame:
     """``counts`` with each path's ``template``."""
     segments = F.transform(F.split(F.regexp_replace("path", "^/|/$", ""), "/"), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
     tree = counts.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for depth in range(DEPTH):
+    settled = []
+    depth = 0
+    while depth < DEPTH or not tree.isEmpty():
         own = F.get("segments", F.lit(depth))
         branches = tree.groupBy("host", "template", own.alias("branch")).agg(*[F.sum(c).alias(c) for c in ("labelled", "bad")])
         named = branches.where("branch <> '*'")
@@ -100,9 +106,19 @@ def _templates(counts: DataFrame) -> DataFrame:
             .join(kept.alias("k"), F.expr("t.host = k.host and t.template = k.template and t.branch <=> k.branch"))
             .select(*[F.col(f"t.{c}") for c in (*counts.columns, "segments")], F.concat("t.template", "k.step").alias("template"))
         )
+        depth += 1
+        if depth >= DEPTH:
+            # Only a template with both blocked and other pages gains from further segments.
+            mixed = tree.groupBy("host", "template").agg(
+                ((F.sum("bad") > 0) & (F.sum("bad") < F.sum("pages")) & (F.max(F.size("segments")) > depth)).alias("mixed")
+            )
+            tree = tree.join(mixed, ["host", "template"])
         tree = materialize(tree, "path_tree")  # else each level would repeat all above it in the plan
-    longer = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
-    return tree.select("host", "path", "pages", "labelled", "bad", F.concat("template", longer).alias("template"))
+        if depth >= DEPTH:
+            longer = F.when(F.size("segments") > depth, "/**").otherwise("")
+            settled.append(tree.where(~F.col("mixed")).withColumn("template", F.concat("template", longer)))
+            tree = tree.where("mixed").drop("mixed")
+    return reduce(DataFrame.unionByName, settled).select("host", "path", "pages", "labelled", "bad", "template")
 
 
 def _purity(tree: DataFrame) -> DataFrame:
