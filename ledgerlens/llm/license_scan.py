@@ -4,14 +4,15 @@ Sentences that speak of licensing are candidates, alone and with the text that f
 as a notice can reach. Lines are joined for this, without comment marks, as most notices are
 wrapped. Each candidate is compressed once on its own and once with every template as a zstandard
 raw dictionary. A dictionary that holds the same wording saves most of the bytes, whatever the
-order of its parts, so the reduction ranks the templates without any rule for the language. The
-best few are confirmed by the exact differences in wording. Of notices that overlap, the one
-that explains most words stays.
+order of its parts, so the reduction ranks the templates without any rule for the language. They
+are confirmed in this order by the exact differences in wording, until no further template is long
+enough to explain more words. Of notices that overlap, the one that explains most words stays.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 
@@ -113,12 +114,10 @@ NAMES = frozenset(
     " bsd by-nc by-nc-nd by-nc-sa by-nd by-sa gpl isc lesser lgpl mit mozilla mpl unlicense".split()
 )
 SPEAKS_OF_LICENSING = r"(?i)licen[sc]e|copyright|permission (?:is|to use)|redistribut|\bCC BY|SPDX|unencumbered"
-#: Templates that are compared word by word after ranking.
-CONFIRMED = 12
 FINDING = "array<struct<license:string,line:int,text:string,reduction:double,missing:array<string>,added:array<string>>>"
 Batches = Iterator[pa.RecordBatch]
 sentences = re.compile(r"(?<=[.!?])\s+(?=[A-Z])").split
-words_in = re.compile(r"[\w.+-]*\w")
+words_in = re.compile(r"\w(?:[\w.+-]*\w)?")
 find_words = words_in.findall
 speaks_of_licensing = re.compile(SPEAKS_OF_LICENSING).search
 #: What can begin a line of a comment.
@@ -138,7 +137,8 @@ def scan_licenses(
     its compressed size and at most ``most_different`` of the template's words are missing. A
     template's numbers, such as a version, must all be there, and no word may name another
     license. ``missing`` and ``added`` list the exact differences in words; words around the
-    notice aren't counted as added. ``line``, where the notice begins, counts from 1.
+    notice aren't counted as added. ``line``, where the notice begins, counts from 1. The title of
+    a license on a line of its own counts if all its words agree, whatever ``reduction`` it reaches.
 
     A null or empty text has no notices. A column named ``licenses`` is replaced.
     """
@@ -152,15 +152,15 @@ class LicenseMatcher:
         self.least_reduction, self.most_different = least_reduction, most_different
         options = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.plain = zstandard.ZstdCompressor(**options)
-        self.templates = [
-            (name, find_words(wording.lower()), zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options
-            ))
-            for name, wordings in templates.items()
-            for wording in wordings
-        ]
-        self.titles = {tuple(find_words(title.lower())): name for title, name in TITLES.items() if name in templates}
+
+        def template(name: str, wording: str) -> tuple[str, list[str], zstandard.ZstdCompressor]:
+            known = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            return name, find_words(wording.lower()), zstandard.ZstdCompressor(dict_data=known, **options)
+
+        self.templates = [template(name, wording) for name, wordings in templates.items() for wording in wordings]
+        self.titles = [template(name, title) for title, name in TITLES.items() if name in templates]
         self.longest = max((len(words) for _, words, _ in self.templates), default=0)
+        self.reach = self.longest + self.longest // 4  # with a few added words
         self.known: dict[str, tuple | None] = {}
 
     def notices(self, content: str) -> list[dict]:
@@ -172,28 +172,66 @@ class LicenseMatcher:
         for line, following in zip(lines, [*lines[1:], ""]):
             if speaks_of_licensing(line):
                 for title in (line, f"{line}\n{following}"):
-                    words = tuple(find_words(without_date("", title).lower())) if len(title) < 100 else ()
-                    if name := self.titles.get(words):
-                        notice = {"license": name, "reduction": 1.0, "missing": [], "added": [], "text": title}
-                        found.append((len(words), at, at + len(title), notice))
+                    if len(title) < 100 and (match := self._title(title)):
+                        found.append((match[0], at, at + len(title), match[1] | {"text": title}))
                 start = at
                 for sentence in sentences(line):
                     start = text.index(sentence, start)
-                    if speaks_of_licensing(sentence) and (match := self.match(sentence.strip())):
+                    # Longer sentences hold notices among other words, which are looked for below.
+                    short = speaks_of_licensing(sentence) and len(find_words(sentence)) <= self.reach
+                    if short and (match := self.match(sentence.strip())):
                         found.append((match[0], start, start + len(sentence), match[1] | {"text": sentence.strip()}))
                     start += len(sentence)
             at += len(line) + 1
         start = 0
-        for end in [*(m.start() for m in ends_in(text)), len(text)]:
-            while start < end and speaks_of_licensing(text, start, end) and (match := self._from(text, start, end)):
+        for end, spoken in self._beginnings(text):
+            while start < end and speaks_of_licensing(text, start, spoken) and (match := self._from(text, start, end)):
                 found.append(match)
                 start = match[2]
             start = max(start, end)
-        chosen: list[tuple] = []
+        chosen: list[tuple] = []  # by place; none overlap
         for match in sorted(found, key=lambda x: -x[0]):
-            if all(match[2] <= other[1] or other[2] <= match[1] for other in chosen):
-                chosen.append(match)
-        return [notice | {"line": text.count("\n", 0, start) + 1} for _, start, _, notice in sorted(chosen, key=lambda x: x[1])]
+            place = bisect_left(chosen, match[1], key=lambda x: x[1])
+            if (place == 0 or chosen[place - 1][2] <= match[1]) and (place == len(chosen) or match[2] <= chosen[place][1]):
+                chosen.insert(place, match)
+        notices = []
+        line, counted = 1, 0
+        for _, start, _, notice in chosen:
+            line, counted = line + text.count("\n", counted, start), start
+            notices.append(notice | {"line": line})
+        return notices
+
+    def _beginnings(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where each stretch ends in which a notice may begin, and up to where it must speak of licensing.
+
+        These are the sentences. Where one has more words than the longest notice, it is cut, so that
+        no notice is compared with more than its surroundings.
+        """
+        start = 0
+        for end in [*(m.start() for m in ends_in(text)), len(text)]:
+            if speaks_of_licensing(text, start, end):
+                stops = [m.end() for i, m in enumerate(words_in.finditer(text, start, end), 1) if i % max(self.longest, 1) == 0]
+                for stop, following in zip(stops, stops[1:]):
+                    yield stop, following
+                if stops:
+                    yield stops[-1], end
+            yield end, end
+            start = end
+
+    def _title(self, title: str) -> tuple[int, dict] | None:
+        """The license whose title a line holds, and the number of its words."""
+        words = find_words(without_date("", title).lower())
+        data = " ".join(words).encode("utf-8", "replace")
+        for reduction, i in self._ranked(data, self.titles):
+            name, wording, _ = self.titles[i]
+            if words == wording:
+                return len(words), {"license": name, "reduction": reduction, "missing": [], "added": []}
+        return None
+
+    def _ranked(self, data: bytes, templates: list[tuple]) -> list[tuple[float, int]]:
+        """By how much each template's wording reduces the compressed size, the best first."""
+        alone = len(self.plain.compress(data))
+        return sorted(((1 - len(c.compress(data)) / alone, i) for i, (_, _, c) in enumerate(templates)), key=lambda x: (-x[0], x[1]))
 
     def match(self, line: str) -> tuple[int, dict] | None:
         """The notice in a sentence on one line and how many words it explains, if there is one."""
@@ -207,7 +245,7 @@ class LicenseMatcher:
     def _from(self, text: str, start: int, end: int) -> tuple[int, int, int, dict] | None:
         """The best notice that begins in the sentence from ``start`` to ``end``, with its place."""
         reach = end
-        for _, word in zip(range(self.longest + self.longest // 4), words_in.finditer(text, end)):
+        for _, word in zip(range(self.reach), words_in.finditer(text, end)):
             reach = word.end()
         sentence = end - start
         found = [self._best(text[start:end], sentence), self._best(text[start:reach], sentence)]
@@ -223,16 +261,16 @@ class LicenseMatcher:
         With ``sentence``, the notice is a part of the block that begins in its first ``sentence`` characters.
         """
         data = block.lower().encode("utf-8", "replace")
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, i) for i, (_, _, c) in enumerate(self.templates)), key=lambda x: (-x[0], x[1]))
         places = [(m.start(), m.end()) for m in words_in.finditer(block)]
         words = [block[a:b].lower() for a, b in places]
         known = set(words)
         best = None
-        for reduction, i in ranked[:CONFIRMED]:
+        for reduction, i in self._ranked(data, self.templates):
             if sentence is None and reduction < self.least_reduction:
                 break
             name, wording, compressor = self.templates[i]
+            if best and len(wording) <= best[0]:
+                continue  # can't explain more words
             if self._differs([w for w in wording if w not in known], wording):
                 continue  # whatever the order of the words
             same = [x for x in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if x.size]

@@ -146,6 +146,58 @@ def test_whole_texts_tell_licenses_apart(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_notices_equal_those_of_a_plain_comparison(spark):
+    """Altered notices, one on a line, against the longest common subsequence with every wording."""
+    rng = random.Random(11)
+    words = "work holder granted terms copied given freely notice kept parts changed names used sold files shown users rights".split()
+    templates = {name: (f"The {name} license says that " + " ".join(rng.sample(words, 14)) + ".",) for name in ("alpha", "beta", "gamma", *(f"kind{c}" for c in "abcdefghijklmnop"))}
+
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            above = row
+            row = [0]
+            for j, y in enumerate(b):
+                row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+        return row[-1]
+
+    texts, want = [], []
+    for _ in range(60):
+        lines, found = ["Nothing of interest stands here."], []
+        for _ in range(rng.randint(0, 4)):
+            name = rng.choice([*templates])
+            own = templates[name][0].rstrip(".").split()
+            own = own[:5] + [w for w in own[5:] if rng.random() > rng.choice((0, 0.15, 0.7))]
+            line = own[1:] if rng.random() < 0.2 else own
+            fits = {}
+            for other, (wording,) in templates.items():
+                wording = wording.lower().rstrip(".").split()
+                held = common(wording, [w.lower() for w in line])
+                if len(wording) - held <= 0.25 * len(wording):
+                    fits[other] = held
+            lines += [" ".join(line).capitalize() + ".", "Some other words follow below."]
+            if fits:
+                found.append((max(fits, key=fits.get), len(lines) - 1))
+        texts.append("\n".join(lines))
+        want.append(found)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: [(x.license, x.line) for x in r.licenses] for r in scan_licenses(docs, templates=templates).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+    assert 30 < sum(map(len, want))
+
+
+def test_notices_in_a_very_long_sentence(spark):
+    notice = "licensed under the Apache License, Version 2.0"
+    filler = "plain words without an end " * 40
+    text = (filler + notice + " ") * 300
+    docs = spark.createDataFrame([(0, text), (1, "-" * 300_000 + " license"), (2, None)], "doc_id int, text string").union(
+        spark.createDataFrame([(3, "")], "doc_id int, text string")
+    )
+    got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
+    assert [x.license for x in got[0]] == ["Apache-2.0"] * 300 and got[1] == got[2] == got[3] == []
+    assert scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_marginals_equal_sums_over_all_labelings():
     rng = np.random.default_rng(0)
     for _ in range(40):
@@ -225,6 +277,17 @@ def test_blocked_sections_say_nothing_about_others(spark, sections):
     assert len(set.union(*templates.values())) == 4
 
 
+def test_sections_deep_in_a_path_are_judged_apart(spark):
+    rules = {"deep.org/a/b/c/d/bad/1": "block", "deep.org/a/b/c/d/good/1": "allow"}
+    urls = [f"http://deep.org/a/b/c/d/{section}/{i}" for section in ("bad", "good", "other") for i in range(1, 200)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = judge_urls(pages, rules).collect()
+    assert len(got) == len(urls)
+    assert {r.path.split("/")[5] for r in got if r.rule is None and r.verdict == "block"} == {"bad"}
+    assert all(r.verdict == "block" for r in got if "/bad/" in r.path)
+    assert judge_urls(pages.limit(0), rules).count() == 0
+
+
 @pytest.mark.parametrize("block,turn", [(4096, 16384), (16, 40)])
 def test_vector_links_match_brute_force(spark, monkeypatch, block, turn):
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
