@@ -29,6 +29,7 @@ from ledgerlens.operators import (
     forecast,
     level_shifts,
     offsetting,
+    postings,
     quality,
     requests,
     scope,
@@ -1160,6 +1161,10 @@ def match_offsetting_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsetting.match_offsetting_movements(_ledger(spark, data_dir), OFFSETTING_DAYS)
 
 
+def rebuild_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return postings.rebuild_postings(_ledger(spark, data_dir))
+
+
 def settled_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     activities = read_table(spark, data_dir, "cash_flow_types")
     return settlement.settled_item_sets(_ledger(spark, data_dir), activities, SETTLEMENT_DAYS, SETTLEMENT_ITEMS)

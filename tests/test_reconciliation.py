@@ -5,7 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, groupby
 from statistics import median_low
 
 import pytest
@@ -14,6 +14,8 @@ from mini_ledger import mini_ledger
 from ledgerlens.operators.bursts import bursts_by_day, join_bursts
 from ledgerlens.operators.level_shifts import account_level_shifts, best_stretches
 from ledgerlens.operators.offsetting import match_offsetting_movements
+from ledgerlens.operators.postings import nearest_pairs, rebuild_postings
+from ledgerlens.operators.series import unbalanced_company_days
 from ledgerlens.operators.settlement import settled_item_sets
 from ledgerlens.sources.schemas import CASH_FLOW_TYPES
 
@@ -61,6 +63,53 @@ def test_offsetting_movements_obey_their_laws(spark, seed, days):
     assert pairs
 
 
+def test_nearest_rows_are_joined_whatever_the_spans():
+    """Rows of one amount, joined within spans and then across them: no two rows would rather have each other."""
+    for seed in range(3000):
+        rng = random.Random(seed)
+        width, latest = rng.choice([3, 7, 20, 1000]), rng.choice([5, 20, 60, 300])
+        rows = sorted((rng.randrange(latest), rng.randrange(2), i, 1) for i in range(rng.randint(1, 14)))
+        at = {row[2]: row for row in rows}
+        pairs, left = [], []
+        for span, own in groupby(rows, key=lambda row: row[0] // width):
+            for debit, credit, _, loaded in nearest_pairs(own, span * width, (span + 1) * width):
+                if loaded is None:
+                    pairs.append((debit, credit))
+                else:
+                    left.append(at[credit if debit is None else debit])
+        pairs += [(debit, credit) for debit, credit, *_ in nearest_pairs(sorted(left))] if left else []
+        apart = {row: 1000 if None in pair else abs(at[pair[0]][0] - at[pair[1]][0]) for pair in pairs for row in pair if row is not None}
+        assert sorted(row for pair in pairs for row in pair if row is not None) == sorted(at)
+        for debit in (row for row in rows if row[1]):
+            for credit in (row for row in rows if not row[1]):
+                assert min(apart[debit[2]], apart[credit[2]]) <= abs(debit[0] - credit[0])
+
+
+@pytest.mark.parametrize("span", [timedelta(hours=1), timedelta(microseconds=9)])
+def test_postings_use_every_row_once_and_explain_the_imbalance(spark, span):
+    moves = made_up_moves(random.Random(5), 500, 12, [10, 25, 40])
+    ledger = mini_ledger(spark, accounts=ACCOUNTS, moves=moves)
+    rows = rebuild_postings(ledger, span).collect()
+    company = {1: 1, 2: 1, 3: 2, 4: 2, 5: 3, 8: 1}
+    want = Counter()
+    for account, day, amount in moves:
+        if account in company and day and amount not in (None, "0"):
+            want[account, date.fromisoformat(day), abs(Decimal(amount)), (account in (1, 3, 5)) == (Decimal(amount) > 0)] += 1
+    got, left, sides = Counter(), Counter(), defaultdict(set)
+    for r in rows:
+        for account, debit in ((r.debit_account, True), (r.credit_account, False)):
+            if account is not None:
+                assert company[account] == r.company_id
+                got[account, r.entry_date, r.amount, debit] += 1
+        if r.debit_account is None or r.credit_account is None:
+            sides[r.company_id, r.entry_date, r.amount].add(r.credit_account is None)
+            left[r.company_id, r.entry_date] += r.amount if r.credit_account is None else -r.amount
+    assert got == want
+    assert all(len(side) == 1 for side in sides.values())
+    assert {day: amount for day, amount in left.items() if amount} == {(r.company_id, r.entry_date): r.imbalance for r in unbalanced_company_days(ledger).collect()}
+    assert rebuild_postings(mini_ledger(spark, moves=[(None, None, None)])).count() == 0
+
+
 @pytest.mark.parametrize("seed,days,most", [(1, 10, 3), (2, 4, 2), (3, 0, 3), (4, 30, 4)])
 def test_settled_sets_obey_their_laws(spark, seed, days, most):
     rng = random.Random(seed)
