@@ -25,10 +25,21 @@ def in_sorted_groups(
     names, n_keys = list(result), len(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        every = (row for batch in batches for row in zip(*map(_values, batch.columns)))
         found = (out for key, own in groupby(every, key=lambda row: row[:n_keys]) for out in each(key, own))
         while part := list(islice(found, 10_000)):
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*part), kinds)], names)
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in result.items())
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def _values(column: pa.Array) -> list:
+    """The column's Python values. Each date and amount of a batch is made once, however often it occurs."""
+    if pa.types.is_integer(column.type) and not column.null_count:
+        return column.to_numpy().tolist()
+    if pa.types.is_nested(column.type):
+        return column.to_pylist()
+    coded = column.dictionary_encode()
+    values = [*coded.dictionary.to_pylist(), None]
+    return [values[i] for i in coded.indices.fill_null(len(values) - 1).to_numpy().tolist()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from heapq import heapify, heappop, heappush
+from itertools import groupby
 from math import inf
 
 from pyspark.sql import DataFrame
@@ -43,11 +44,10 @@ def rebuild_postings(ledger: Ledger, span: timedelta = timedelta(hours=1)) -> Da
     rows = (
         ledger.movements.where("entry_date is not null and amount <> 0")
         .join(owners.select("account_id", "company_id", "class_id"), "account_id")
-        .groupBy(
+        .select(
             "company_id", "entry_date", money(F.abs("amount")).alias("amount"), F.unix_micros("loaded_at").alias("loaded"),
             ((F.col("amount") > 0) == grows_by_debit).cast("int").alias("debit"), "account_id",
         )
-        .agg(F.count("*").alias("n"))
     )
     result = {
         "company_id": "int", "entry_date": "date", "amount": "decimal(22,2)",
@@ -56,12 +56,14 @@ def rebuild_postings(ledger: Ledger, span: timedelta = timedelta(hours=1)) -> Da
 
     def within_span(key: tuple, own: Iterator[tuple]) -> Iterator[tuple]:
         start = key[3] * width
-        return (key[:3] + found for found in nearest_pairs((row[4:] for row in own), start, start + width))
+        # Hardly any rows repeat, so they are counted here, in order, and not in a table of all rows of a task.
+        counted = (row + (sum(1 for _ in same),) for row, same in groupby(row[4:] for row in own))
+        return (key[:3] + found for found in nearest_pairs(counted, start, start + width))
 
     def across_spans(key: tuple, own: Iterator[tuple]) -> Iterator[tuple]:
         return (key + found for found in nearest_pairs(row[3:] for row in own))
 
-    spans = rows.withColumn("span", F.floor(F.col("loaded") / F.lit(width)).cast("bigint")).select(*POSTING, "span", "loaded", "debit", "account_id", "n")
+    spans = rows.withColumn("span", F.floor(F.col("loaded") / F.lit(width)).cast("bigint")).select(*POSTING, "span", "loaded", "debit", "account_id")
     near = materialize(in_sorted_groups(spans, [*POSTING, "span"], ["loaded", "debit", "account_id"], within_span, result), "near_postings")
     left = near.where("loaded is not null")
     # Amounts with only one side left have nothing to join, however many rows they have.
