@@ -1,8 +1,10 @@
 """Steps whose memory, reads or time must not grow faster than the rows. All rows are made up."""
 
 from mini_ledger import mini_ledger
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import postings
+from ledgerlens.operators.ranking import with_line_numbers
 
 
 def _plan(df):
@@ -16,3 +18,15 @@ def test_postings_keep_no_table_of_all_rows_of_a_task(spark, monkeypatch):
     rows = postings.rebuild_postings(mini_ledger(spark, moves=moves)).collect()
     assert sorted((r.debit_account, r.credit_account or 0) for r in rows) == [(2, 0), (2, 7)]
     assert plans and "Aggregate" not in plans[0]
+
+
+def test_line_numbers_never_shuffle_rows_by_group(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("company"), "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = with_line_numbers(rows, [F.col("id").desc()], ["company"])
+        assert "SortMergeJoin" not in _plan(numbered)
+        assert all(r.line_no == (999 - r.id) // 3 + 1 for r in numbered.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
