@@ -1,10 +1,16 @@
 """Steps whose memory, reads or time must not grow faster than the rows. All rows are made up."""
 
+from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
+
 from mini_ledger import mini_ledger
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import postings
 from ledgerlens.operators.ranking import with_line_numbers
+from ledgerlens.plans import restatement
+from ledgerlens.sources.schemas import DAILY_MOVEMENTS, STATEMENT_REQUESTS
+from ledgerlens.sources.tables import Ledger
 
 
 def _plan(df):
@@ -30,3 +36,16 @@ def test_line_numbers_never_shuffle_rows_by_group(spark):
         assert all(r.line_no == (999 - r.id) // 3 + 1 for r in numbered.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_restatement_sums_rows_by_the_request_that_first_saw_them(spark, monkeypatch):
+    day = datetime(2024, 3, 5, tzinfo=timezone.utc)
+    moves = [(2, date(2024, 3, 1), Decimal(1), day + timedelta(minutes=i)) for i in range(600)]
+    base = mini_ledger(spark)
+    ledger = Ledger(spark.createDataFrame(moves, DAILY_MOVEMENTS), base.accounts, base.types, base.classes)
+    asked = [(i, day + timedelta(minutes=minute, seconds=1), "u", 1, None, None, None) for i, minute in enumerate((99, 299))]
+    counts, points = [], restatement._points
+    monkeypatch.setattr(restatement, "_points", lambda sums, *rest: counts.append(sums.count()) or points(sums, *rest))
+    rows = restatement.request_restatement(ledger, spark.createDataFrame(asked, STATEMENT_REQUESTS)).collect()
+    assert sorted((r.request_id, r.asset_then, r.late_rows) for r in rows) == [(0, 100, 500), (1, 300, 300)]
+    assert max(counts) <= 2
