@@ -49,3 +49,7 @@ def test_restatement_sums_rows_by_the_request_that_first_saw_them(spark, monkeyp
     rows = restatement.request_restatement(ledger, spark.createDataFrame(asked, STATEMENT_REQUESTS)).collect()
     assert sorted((r.request_id, r.asset_then, r.late_rows) for r in rows) == [(0, 100, 500), (1, 300, 300)]
     assert max(counts) <= 2
+    counts.clear()
+    rows = restatement.request_restatement_by_day(ledger, spark.createDataFrame(asked, STATEMENT_REQUESTS)).collect()
+    assert sorted((r.request_id, r.asset_change, r.late_rows) for r in rows) == [(0, 500, 500), (1, 300, 300)]
+    assert max(counts) <= 2
