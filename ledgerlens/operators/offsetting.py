@@ -77,14 +77,20 @@ def _matches(amount, rows: Iterator[tuple], days: int) -> Iterator[tuple]:
     lowering, raising = sides
     if not lowering or not raising:
         return
-    for distance in range(days + 1):
+    for distance in map(timedelta, range(days + 1)):
         for day, ups in raising.items():
-            for other in {day - timedelta(distance), day + timedelta(distance)} & lowering.keys():
-                for company, up in ups.items():
-                    for partner, down in lowering[other].items():
+            for other in {day - distance, day + distance} & lowering.keys():
+                downs = lowering[other]
+                # Counts that are used up leave, so that each step uses one up or ends a company's turn.
+                for company, up in list(ups.items()):
+                    while up[0] and (partner := next((c for c in downs if c != company), None)) is not None:
+                        down = downs[partner]
                         n = min(up[0], down[0])
-                        if n and company != partner:
-                            yield amount, day, company, up[1], other, partner, down[1], n
-                            for count in (up, down):
-                                count[0] -= n
-                                count[1] += n
+                        yield amount, day, company, up[1], other, partner, down[1], n
+                        for count in (up, down):
+                            count[0] -= n
+                            count[1] += n
+                        if not down[0]:
+                            del downs[partner]
+                    if not up[0]:
+                        del ups[company]

@@ -1,12 +1,13 @@
 """Steps whose memory, reads or time must not grow faster than the rows. All rows are made up."""
 
+import sys
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from mini_ledger import mini_ledger
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import postings
+from ledgerlens.operators import offsetting, postings
 from ledgerlens.operators.ranking import with_line_numbers
 from ledgerlens.plans import restatement
 from ledgerlens.sources.schemas import DAILY_MOVEMENTS, STATEMENT_REQUESTS
@@ -38,6 +39,27 @@ def test_line_numbers_never_shuffle_rows_by_group(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_used_up_movements_are_not_tried_again():
+    def steps(companies):
+        rows = [(10, date(2024, 1, 1 + day), company, company % 2, 1) for day in range(12) for company in range(companies)]
+        lines = 0
+
+        def trace(frame, event, _):
+            nonlocal lines
+            lines += event == "line"
+            return trace
+
+        sys.settrace(trace)
+        try:
+            pairs = list(offsetting._matches(10, iter(rows), 5))
+        finally:
+            sys.settrace(None)
+        assert len(pairs) == 6 * companies
+        return lines
+
+    assert steps(80) < 3 * steps(40)
+
+
 def test_restatement_sums_rows_by_the_request_that_first_saw_them(spark, monkeypatch):
     day = datetime(2024, 3, 5, tzinfo=timezone.utc)
     moves = [(2, date(2024, 3, 1), Decimal(1), day + timedelta(minutes=i)) for i in range(600)]
