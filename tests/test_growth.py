@@ -7,10 +7,11 @@ from decimal import Decimal
 from mini_ledger import mini_ledger
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import offsetting, postings
+from ledgerlens.operators import offsetting, postings, ranking
 from ledgerlens.operators.ranking import with_line_numbers
-from ledgerlens.plans import restatement
+from ledgerlens.plans import batch, restatement
 from ledgerlens.sources.schemas import DAILY_MOVEMENTS, STATEMENT_REQUESTS
+from ledgerlens.sources.storage import materialize
 from ledgerlens.sources.tables import Ledger
 
 
@@ -75,3 +76,23 @@ def test_restatement_sums_rows_by_the_request_that_first_saw_them(spark, monkeyp
     rows = restatement.request_restatement_by_day(ledger, spark.createDataFrame(asked, STATEMENT_REQUESTS)).collect()
     assert sorted((r.request_id, r.asset_change, r.late_rows) for r in rows) == [(0, 500, 500), (1, 300, 300)]
     assert max(counts) <= 2
+
+
+def test_statements_of_many_requests_are_not_stored_line_by_line(spark, monkeypatch):
+    accounts = [(i, str(i), "Cash", 10, 1) for i in range(1, 301)]
+    ledger = mini_ledger(spark, accounts=accounts, moves=[(i, "2024-01-01", "5") for i in range(1, 301)])
+    now = datetime(2024, 3, 5, tzinfo=timezone.utc)
+    asked = [(day, now, "u", 1, None, f"2024-02-{day:02}", None) for day in range(1, 21)]
+    counts = []
+
+    def counted(df, name):
+        written = materialize(df, name)
+        counts.append(written.count())
+        return written
+
+    for module in (batch, ranking):
+        monkeypatch.setattr(module, "materialize", counted)
+    rows = batch.financial_position_batch(ledger, spark.createDataFrame(asked, STATEMENT_REQUESTS))
+    numbers = [(r.request_id, r.line_no) for r in rows.where("id is not null and account = 'Assets'").collect()]
+    assert sorted(numbers) == [(request, line) for request in range(1, 21) for line in range(1, 301)]
+    assert max(counts) <= 300
