@@ -96,3 +96,12 @@ def test_statements_of_many_requests_are_not_stored_line_by_line(spark, monkeypa
     numbers = [(r.request_id, r.line_no) for r in rows.where("id is not null and account = 'Assets'").collect()]
     assert sorted(numbers) == [(request, line) for request in range(1, 21) for line in range(1, 301)]
     assert max(counts) <= 300
+
+
+def test_requests_for_the_same_report_share_one_stored_statement(spark, tmp_path):
+    now = datetime(2024, 3, 5, tzinfo=timezone.utc)
+    asked = spark.createDataFrame([(i, now, "u", 1, None, "2024-02-29", None) for i in range(10)], STATEMENT_REQUESTS)
+    rows = batch.write_financial_position_reports(mini_ledger(spark), asked, str(tmp_path)).groupBy("request_id").count().collect()
+    assert len(rows) == 10 and len({r["count"] for r in rows}) == 1
+    files = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
+    assert files.count() <= rows[0]["count"] + 1 + len(rows)
