@@ -85,6 +85,30 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, width, seed_byte
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == strings_by_hand(texts, width)
 
 
+def test_merges_send_few_rows_for_a_passage_with_many_surroundings(spark, monkeypatch, tmp_path):
+    merge = suffix_dedup._merge
+
+    def counted(*options):
+        run = merge(*options)
+
+        def count(table):
+            out = run(table)
+            (tmp_path / str(table.column("merge")[0])).write_text(str(len(out)))
+            return out
+
+        return count
+
+    monkeypatch.setattr(suffix_dedup, "MERGE_SIZE", 20)
+    monkeypatch.setattr(suffix_dedup, "_merge", counted)
+    rng = random.Random(5)
+    letters = ["".join(rng.choices("abcdefgh", k=300)) for _ in range(161)]
+    texts = [a + letters[0] + b for a, b in zip(letters[1:81], letters[81:])]  # made-up surroundings of one passage
+    got = remove_repeated_strings(frame(spark, texts), least_bytes=240, seed_bytes=120).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == strings_by_hand(texts, 240)
+    sent = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert len(sent) > 1 and sum(sent) < 25 * len(texts)
+
+
 def later_strings_by_hand(texts, width):
     """What is left if each string stays where it starts first, without divided characters."""
     seen, out = set(), {}
