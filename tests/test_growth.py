@@ -78,6 +78,14 @@ def test_restatement_sums_rows_by_the_request_that_first_saw_them(spark, monkeyp
     assert max(counts) <= 2
 
 
+def test_questions_of_a_restatement_are_not_sent_to_every_task(spark):
+    day = datetime(2024, 3, 5, tzinfo=timezone.utc)
+    asked = spark.createDataFrame([(i, day, "u", 1, None, "2024-02-29", None) for i in range(3)], STATEMENT_REQUESTS)
+    for restated in (restatement.request_restatement, restatement.request_restatement_by_day):
+        joins = [line for line in _plan(restated(mini_ledger(spark), asked)).splitlines() if "Join" in line and " at#" in line]
+        assert joins and not [line for line in joins if "Broadcast" in line]
+
+
 def test_statements_of_many_requests_are_not_stored_line_by_line(spark, monkeypatch):
     accounts = [(i, str(i), "Cash", 10, 1) for i in range(1, 301)]
     ledger = mini_ledger(spark, accounts=accounts, moves=[(i, "2024-01-01", "5") for i in range(1, 301)])
