@@ -1,17 +1,19 @@
 """Which open items each payment settles together.
 
-Payments that one item settles are found first, by account and amount. What is left is searched
-for sets of two items, then of three, and so on, so that no payment takes more items than it
-needs. A payment can only reach back some days, so an account's history is cut into stretches
-twice as long that are searched side by side, and once more with the cuts moved by half a
-stretch: every payment then has all its items in one stretch or the other.
+Payments that one item settles are found first, by account and amount. Each payment left is tried
+with sets of two items, then of three, and so on, so that it takes no more items than it needs. A
+payment can only reach back some days, so an account's history is cut into stretches twice as long
+that are searched side by side, and once more with the cuts moved by half a stretch. Payments in
+the later half of a stretch have all their items in it, so each payment is tried just once.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from datetime import date
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from ledgerlens.sources.tables import Ledger
 # Rows without items are what a search leaves open: payments below 0, items above.
 _FOUND = {"account_id": "bigint", "entry_date": "date", "amount": "decimal(22,2)", "n": "bigint", "item_dates": "array<date>", "items": "array<decimal(22,2)>"}
 
+_EPOCH = date(1970, 1, 1).toordinal()
+
 
 def settled_item_sets(ledger: Ledger, activities: DataFrame, days: int = 90, max_items: int = 3) -> DataFrame:
     """One row for each item that settles a payment, with a ``set_id`` for each payment.
@@ -46,33 +50,42 @@ def settled_item_sets(ledger: Ledger, activities: DataFrame, days: int = 90, max
     mixed = counted.groupBy("account_id").agg(F.min("amount").alias("low"), F.max("amount").alias("high")).where("low < 0 and high > 0")
     left = counted.join(accounts, "account_id", "left_semi").join(mixed, "account_id", "left_semi")
 
-    def search(size: int, part) -> DataFrame:
-        return materialize(
-            in_sorted_groups(
-                left.withColumn("part", part), ["account_id", "part"], ["entry_date", F.desc("amount")],
-                lambda key, rows: _settled(key[0], rows, days, size), _FOUND,
-            ),
-            f"settled_by_{size}",
-        )
+    def search(name: str, part, each) -> DataFrame:
+        parts = left.withColumn("part", part)
+        return materialize(in_sorted_groups(parts, ["account_id", "part"], ["entry_date", F.desc("amount")], each, _FOUND), name)
+
+    def in_stretches(shift: int, last: bool):
+        def each(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+            later_half = _EPOCH + (2 * key[1] + 1) * (days + 1) - shift
+            found = _settled(key[0], rows, days, range(2, max_items + 1), later_half)
+            return (row for row in found if row[-1]) if last else found
 
-    found = search(1, F.abs("amount"))
+        return each
+
+    found = search("settled_by_one", F.abs("amount"), lambda key, rows: _settled(key[0], rows, days, range(1, 2)))
     settled = found.where("items is not null")
-    for size in range(2, max_items + 1):
-        for shift in (0, days + 1):
-            left = found.where("items is null").select("account_id", "entry_date", "amount", "n")
-            found = search(size, F.floor((F.unix_date("entry_date") + shift) / (2 * (days + 1))))
-            settled = settled.union(found.where("items is not null"))
+    for shift in (0, days + 1) if max_items > 1 else ():
+        left = found.where("items is null").select("account_id", "entry_date", "amount", "n")
+        stretch = F.floor((F.unix_date("entry_date") + shift) / (2 * (days + 1)))
+        found = search("settled_by_more", stretch, in_stretches(shift, last=shift > 0))
+        settled = settled.union(found.where("items is not null"))
     sets = settled.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), "n"))).withColumn("set_id", F.monotonically_increasing_id())
     return sets.select("set_id", "account_id", F.col("entry_date").alias("payment_date"), F.col("amount").alias("payment"), F.explode(F.arrays_zip("item_dates", "items")).alias("item")).select(
         "set_id", "account_id", "payment_date", "payment", F.col("item.item_dates").alias("item_date"), F.col("item.items").alias("item")
     )
 
 
-def _settled(account: int, rows: Iterator[tuple], days: int, size: int) -> Iterator[tuple]:
-    """Settle payments by sets of ``size`` items, in order of date; also yields what stays open.
+def _settled(account: int, rows: Iterator[tuple], days: int, sizes: range, since: int = 0) -> Iterator[tuple]:
+    """Settle payments by the smallest sets of ``sizes`` items, in order of date; also yields what stays open.
 
-    Only the items that a payment can still reach are remembered.
+    Payments before the day number ``since`` stay open. Only the items that a payment can still
+    reach are remembered.
     """
+    first, second = next(rows), next(rows, None)
+    if second is None:  # A row by itself settles nothing, and most amounts occur once.
+        yield account, *first[-3:], None, None
+        return
+    rows = chain((first, second), rows)
     held: deque[list] = deque()  # date, amount in cents and number of items, by date
     stock: dict[int, deque[list]] = defaultdict(deque)  # the same by amount, without those used up
     for *_, day, amount, n in rows:
@@ -86,9 +99,10 @@ def _settled(account: int, rows: Iterator[tuple], days: int, size: int) -> Itera
             old = held.popleft()
             if old[2]:
                 _drop(stock, old[1])
-        while n and (chosen := next(_sets(-cents, size, stock), None)):
+        tried = sizes if day.toordinal() >= since else ()
+        while n and (chosen := next((found for size in tried for found in _sets(-cents, size, stock)), None)):
             items = [stock[c][0] for c in chosen]
-            times = min(n, *(item[2] for item in items)) if len(set(chosen)) == size else 1
+            times = min(n, *(item[2] for item in items)) if len(set(chosen)) == len(chosen) else 1
             dates = []
             for c in chosen:
                 item = stock[c][0]

@@ -7,7 +7,7 @@ from decimal import Decimal
 from mini_ledger import mini_ledger
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import offsetting, postings, ranking
+from ledgerlens.operators import offsetting, postings, ranking, settlement
 from ledgerlens.operators.ranking import with_line_numbers
 from ledgerlens.plans import batch, restatement
 from ledgerlens.sources.schemas import DAILY_MOVEMENTS, STATEMENT_REQUESTS
@@ -61,6 +61,15 @@ def test_used_up_movements_are_not_tried_again():
     assert steps(80) < 3 * steps(40)
 
 
+def test_open_items_are_read_no_more_often_for_larger_sets(spark, monkeypatch):
+    stored, written = [], settlement.materialize
+    monkeypatch.setattr(settlement, "materialize", lambda df, name: stored.append(name) or written(df, name))
+    moves = [(2, "2024-01-01", "1"), (2, "2024-01-02", "2"), (2, "2024-01-03", "4"), (2, "2024-01-04", "8"), (2, "2024-03-05", "-15")]
+    rows = settlement.settled_item_sets(mini_ledger(spark, moves=moves), spark.createDataFrame([], "type_id int, activity string"), 90, 4).collect()
+    assert sorted(r.item for r in rows) == [1, 2, 4, 8] and len({r.set_id for r in rows}) == 1
+    assert len(stored) <= 3
+
+
 def test_restatement_sums_rows_by_the_request_that_first_saw_them(spark, monkeypatch):
     day = datetime(2024, 3, 5, tzinfo=timezone.utc)
     moves = [(2, date(2024, 3, 1), Decimal(1), day + timedelta(minutes=i)) for i in range(600)]
